@@ -189,3 +189,13 @@ def roster_most_seen(spark: SparkSession, base: str, n: int = 50) -> DataFrame:
 
 
 MOST_SEEN_HEADERS = ["Summoner", "Games Played", "Wins With", "Wins Against"]
+
+
+def export_match_documents(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Each stored match as one JSON document; with ``out``, also written as JSON Lines."""
+    from matchlens.sources.export import export_documents, write_json_lines
+
+    docs = export_documents(_matches(spark, base))
+    if out:
+        write_json_lines(docs, out)
+    return docs
