@@ -63,6 +63,11 @@ def count_missing_puuids(matches: DataFrame) -> DataFrame:
     return matches.agg(F.count_if(F.coalesce(missing, F.lit(False))).alias("matches"))
 
 
+def _platform_regions(platforms: DataFrame) -> DataFrame:
+    """One region per platform (the smallest code if the catalogue lists several), so lookups never fan out."""
+    return platforms.groupBy("platform").agg(F.min("region").alias("region"))
+
+
 def _unique_directory_key(directory: DataFrame, key: str) -> DataFrame:
     """Directory keys (per region) held by exactly one row with a non-empty puuid; empty keys never match."""
     d = directory.where(F.coalesce(F.length(key), F.lit(0)) > 0)
@@ -82,7 +87,7 @@ def backfill_sources(matches: DataFrame, directory: DataFrame, platforms: DataFr
     parts = explode_participants(
         matches, ["account_id", "summoner_id", "summoner_name", "puuid", "is_bot"], match_columns=("seq", "platform")
     ).where(~_is_bot(F.col("account_id"), F.col("is_bot")) & F.col("puuid").isNull())
-    regions = platforms.select(F.col("platform").alias("_plat"), F.col("region").alias("match_region"))
+    regions = _platform_regions(platforms).select(F.col("platform").alias("_plat"), F.col("region").alias("match_region"))
     parts = parts.join(regions, parts["platform"] == regions["_plat"], "left").drop("_plat")
     learned = account_puuid_map(matches).select(F.col("account_id").alias("_l_key"), F.col("puuid").alias("_l_puuid"))
     parts = parts.join(learned, parts["account_id"] == learned["_l_key"], "left")
@@ -159,7 +164,7 @@ def rekey_matches(
     stale = flagged.where(F.col("_fresh").isNull()).select(*matches.columns)
 
     parts = explode_participants(stale, ["summoner_name"], match_columns=("seq", "platform"))
-    regions = platforms.select(F.col("platform").alias("_plat"), F.col("region").alias("_region"))
+    regions = _platform_regions(platforms).select(F.col("platform").alias("_plat"), F.col("region").alias("_region"))
     parts = parts.join(regions, parts["platform"] == regions["_plat"], "left")
     names = (
         directory.groupBy("region", "name")
