@@ -32,19 +32,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "match
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), as a path or URI.
 
-    On a cluster the folder is set by the deployment and only read here.  Only
-    when it is unset, as in a local test session, a fresh folder is made.
+    On a cluster the deployment sets the folder, and it is an error if it did not: a folder of this machine would be
+    a different disk on each of the others.  A local session gets a fresh folder when none is set.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"spark.checkpoint.dir must name a folder that all machines of {master} share")
         current = tempfile.mkdtemp(prefix="matchlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
-    return current.removeprefix("file:") if current.startswith("file:") else current
+    return current
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
