@@ -1,13 +1,32 @@
-"""Connected components of a large graph, by alternating star contractions."""
+"""Connected components: of a large graph by alternating star contractions, and of a task's rows in memory."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.llm.staging import materialize
 
 
+class Forest:
+    """Disjoint sets over row numbers, joined many pairs at a time."""
+
+    def __init__(self, size: int):
+        self.root = np.arange(size)
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> None:
+        while True:
+            a, b = self.root[left], self.root[right]
+            apart = a != b
+            if not apart.any():
+                return
+            left, right, a, b = left[apart], right[apart], a[apart], b[apart]
+            self.root[np.maximum(a, b)] = np.minimum(a, b)
+            while not np.array_equal(self.root, self.root[self.root]):
+                self.root = self.root[self.root]
+
+
 def _signature(edges: DataFrame) -> tuple[int, int]:
     row = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("s")).first()
     return row["n"], int(row["s"] or 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import exact_dedup, mixing, packing, quality, simhash, warc
+from matchlens.llm import exact_dedup, mixing, packing, passages, quality, simhash, warc
 from matchlens.session import scratch_path
 from matchlens.tables import read_table
 
@@ -15,6 +15,11 @@ def exact_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, base, "documents"))
 
 
+def shared_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every passage that stands in more than one document, and whether this copy is to be removed."""
+    return passages.repeated_passages(read_table(spark, base, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its SimHash and the smallest id of its group of near-duplicates."""
     return simhash.near_duplicates(read_table(spark, base, "documents"))

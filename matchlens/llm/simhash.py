@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.llm.components import connected_components
+from matchlens.llm.components import Forest, connected_components
 from matchlens.llm.staging import keep_rows, materialize, whole_text
 
 SLICES = 4
@@ -98,24 +98,6 @@ def vantage_tree(counts: np.ndarray, radius: int, leaf_rows: int) -> tuple[np.nd
     )
 
 
-class Forest:
-    """Disjoint sets over row numbers, joined many pairs at a time."""
-
-    def __init__(self, size: int):
-        self.root = np.arange(size)
-
-    def join(self, left: np.ndarray, right: np.ndarray) -> None:
-        while True:
-            a, b = self.root[left], self.root[right]
-            apart = a != b
-            if not apart.any():
-                return
-            left, right, a, b = left[apart], right[apart], a[apart], b[apart]
-            self.root[np.maximum(a, b)] = np.minimum(a, b)
-            while not np.array_equal(self.root, self.root[self.root]):
-                self.root = self.root[self.root]
-
-
 def _leaf_links(leaf: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     """Links that join all fingerprints of one leaf within ``max_bits``: a spanning forest, never all pairs."""
     leaf = leaf.sort_values("home", ascending=False, kind="stable")
