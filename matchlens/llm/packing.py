@@ -127,6 +127,15 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int,
         at = int(np.argmax(fits)) if len(large) else 0
         return (int(large[at]), gap - int(large[at])) if len(large) and fits[at] else None
 
+    # Which sums two available lengths can make.  Lengths only run out, so an old index misses none.
+    sums = np.zeros(2 * capacity + 1, dtype=bool)
+
+    def index_pairs() -> None:
+        free = (left > 0).astype(np.float64)
+        sums[:] = np.rint(np.fft.irfft(np.fft.rfft(free, 4 * capacity) ** 2, 4 * capacity)[: 2 * capacity + 1]) > 0
+
+    index_pairs()
+
     def complement(first: int) -> tuple[int, ...] | None:
         gap = capacity - first
         if gap == 0:
@@ -135,11 +144,15 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int,
             return (gap,)
         if pair := pair_for(gap, {first: 1}):
             return pair
-        for second in (np.flatnonzero(left[1:gap])[::-1] + 1).tolist():
+        second = np.arange(gap - 1, 0, -1)
+        for second in second[(left[second] > 0) & sums[gap - second]].tolist():
             taken = {first: 1}
             taken[second] = taken.get(second, 0) + 1
             if left[second] >= taken[second] and (pair := pair_for(gap - second, taken)):
                 return (second, *pair)
+            index_pairs()
+            if not sums[gap - second] and not (sums[: gap + 1][::-1] & (left[: gap + 1] > 0)).any():
+                return None
         return None
 
     for first in range(capacity, 0, -1):
