@@ -14,7 +14,6 @@ _PAIR_LEAVES = {
     "champion_id": "championId",
     "side": "side",
     "win": "stats.win",
-    "puuid": "puuid",
 }
 
 
@@ -65,7 +64,7 @@ def player_matchup_win_rates(matches: DataFrame, tracked: DataFrame) -> DataFram
     The roster is joined on the first participant's puuid before the opponents
     are generated, so only the roster's rows are expanded into pairs.
     """
-    arr = indexed_participants(matches, _PAIR_LEAVES)
+    arr = indexed_participants(matches, {**_PAIR_LEAVES, "puuid": "puuid"})
     me = matches.select("seq", F.explode(arr).alias("me"), arr.alias("_all")).where(F.col("me.side").isNotNull())
     roster = tracked.select(F.col("id").alias("tracked_id"), F.col("puuid").alias("_puuid"))
     mine = me.join(roster, F.col("me.puuid") == F.col("_puuid"))

@@ -69,11 +69,11 @@ def _platform_regions(platforms: DataFrame) -> DataFrame:
 
 
 def _unique_directory_key(directory: DataFrame, key: str) -> DataFrame:
-    """Directory keys (per region) held by exactly one row with a non-empty puuid; empty keys never match."""
+    """Directory keys (per platform) held by exactly one row with a non-empty puuid; empty keys never match."""
     d = directory.where(F.coalesce(F.length(key), F.lit(0)) > 0)
-    agg = d.groupBy("region", key).agg(F.count(F.lit(1)).alias("_n"), F.max("puuid").alias("_puuid"))
+    agg = d.groupBy("platform", key).agg(F.count(F.lit(1)).alias("_n"), F.max("puuid").alias("_puuid"))
     return agg.where((F.col("_n") == 1) & (F.coalesce(F.length("_puuid"), F.lit(0)) > 0)).select(
-        F.col("region").alias(f"_{key}_region"), F.col(key).alias(f"_{key}_key"), F.col("_puuid").alias(f"_{key}_puuid")
+        F.col("platform").alias(f"_{key}_platform"), F.col(key).alias(f"_{key}_key"), F.col("_puuid").alias(f"_{key}_puuid")
     )
 
 
@@ -81,21 +81,21 @@ def backfill_sources(matches: DataFrame, directory: DataFrame, platforms: DataFr
     """Per non-bot participant without a puuid: the filled puuid and its source, or nulls when all miss.
 
     Sources in order: ``learned`` (account map from the store), then directory
-    rows in the match's region by ``account`` id, ``summoner`` id and ``name``.
+    rows on the match's platform by ``account`` id, ``summoner`` id and ``name``.
     Every lookup is a left join on a key made unique first.
     """
     parts = explode_participants(
         matches, ["account_id", "summoner_id", "summoner_name", "puuid", "is_bot"], match_columns=("seq", "platform")
     ).where(~_is_bot(F.col("account_id"), F.col("is_bot")) & F.col("puuid").isNull())
-    regions = _platform_regions(platforms).select(F.col("platform").alias("_plat"), F.col("region").alias("match_region"))
-    parts = parts.join(regions, parts["platform"] == regions["_plat"], "left").drop("_plat")
+    # A platform may serve several regions; the directory's rows of all of them count.
+    directory = directory.join(platforms.select("region", "platform").distinct(), "region")
     learned = account_puuid_map(matches).select(F.col("account_id").alias("_l_key"), F.col("puuid").alias("_l_puuid"))
     parts = parts.join(learned, parts["account_id"] == learned["_l_key"], "left")
     for column, key in (("account_id", "account_id"), ("summoner_id", "summoner_id"), ("summoner_name", "name")):
         look = _unique_directory_key(directory, key)
         parts = parts.join(
             look,
-            (parts["match_region"] == look[f"_{key}_region"]) & (parts[column] == look[f"_{key}_key"]),
+            (parts["platform"] == look[f"_{key}_platform"]) & (parts[column] == look[f"_{key}_key"]),
             "left",
         )
     source = (

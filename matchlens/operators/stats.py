@@ -27,18 +27,27 @@ def kda_of(kills: Column, deaths: Column, assists: Column) -> Column:
     return _ratio(kills + assists, divisor)
 
 
-def _win_measures() -> list[Column]:
-    return [
-        F.count_if(F.col("win")).alias("wins"),
-        F.count(F.lit(1)).alias("games"),
-        F.min("champion_name").alias("stored_name"),
-    ]
+def sum_by_name(parts: DataFrame, keys: list[str], measures: list[Column], texts: dict[str, str] | None = None) -> DataFrame:
+    """Additive ``measures`` per ``keys``, with the smallest value of text columns (by default the champion's name).
+
+    A smallest text rules out hash aggregation, so the participant rows are first added up by key and text, and only
+    those few sums are sorted.
+    """
+    texts = texts or {"champion_name": "stored_name"}
+    each = parts.groupBy(*dict.fromkeys([*keys, *texts])).agg(*measures)
+    names = [c for c in each.columns if c not in keys and c not in texts]
+    return each.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in names], *[F.min(c).alias(name) for c, name in texts.items()])
+
+
+def win_measures() -> list[Column]:
+    """Wins and games of participant rows."""
+    return [F.count_if(F.col("win")).alias("wins"), F.count(F.lit(1)).alias("games")]
 
 
 def champion_win_rates(matches: DataFrame, champions: DataFrame) -> DataFrame:
     """Per champion: wins, games, win rate in 0..1, a name and the smallest platform."""
     parts = explode_participants(matches, ["champion_id", "champion_name", "win"], match_columns=("platform",))
-    agg = parts.groupBy("champion_id").agg(*_win_measures(), F.min("platform").alias("platform"))
+    agg = sum_by_name(parts, ["champion_id"], win_measures(), {"champion_name": "stored_name", "platform": "platform"})
     named = attach_champion_names(agg, champions)
     return named.select(
         "champion_id", "champion", "platform", "wins", "games", _ratio(F.col("wins"), F.col("games")).alias("win_rate")
@@ -61,7 +70,7 @@ def player_rows(matches: DataFrame, leaves: list[str], key: str = "puuid", match
 def player_champion_win_rates(matches: DataFrame, champions: DataFrame, key: str = "puuid") -> DataFrame:
     """Per player and champion: wins, games and win rate."""
     parts = player_rows(matches, ["champion_id", "champion_name", "win"], key=key)
-    agg = parts.groupBy(key, "champion_id").agg(*_win_measures())
+    agg = sum_by_name(parts, [key, "champion_id"], win_measures())
     named = attach_champion_names(agg, champions)
     return named.select(
         key, "champion_id", "champion", "wins", "games", _ratio(F.col("wins"), F.col("games")).alias("win_rate")
@@ -90,7 +99,7 @@ def _kda_columns() -> list[Column]:
 def champion_kda(matches: DataFrame, champions: DataFrame) -> DataFrame:
     """Per champion: games, summed and per-game kills, deaths, assists, and KDA as a ratio of sums."""
     parts = explode_participants(matches, ["champion_id", "champion_name", "kills", "deaths", "assists"])
-    agg = parts.groupBy("champion_id").agg(*_kda_measures(), F.min("champion_name").alias("stored_name"))
+    agg = sum_by_name(parts, ["champion_id"], _kda_measures())
     named = attach_champion_names(agg, champions)
     return named.select("champion_id", "champion", *_kda_columns())
 
@@ -149,7 +158,7 @@ def all_players_champion_stats(matches: DataFrame) -> DataFrame:
 def queue_group_champion_win_rates(matches: DataFrame, queues: DataFrame, champions: DataFrame) -> DataFrame:
     """Champion win rates per queue group, pre-aggregated per queue before the group lookup."""
     parts = explode_participants(matches, ["champion_id", "champion_name", "win"], match_columns=("queue",))
-    per_queue = parts.groupBy("queue", "champion_id").agg(*_win_measures())
+    per_queue = sum_by_name(parts, ["queue", "champion_id"], win_measures())
     groups = queues.where(F.col("queue_group").isNotNull()).select(
         F.col("queue_id").alias("queue"), "queue_group"
     )

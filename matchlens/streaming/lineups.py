@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from matchlens.operators.matchups import matchup_win_rates
 from matchlens.operators.reports import lineup_cells
 from matchlens.session import scratch_path
+from matchlens.tables import read_if_written
 
 LINEUP = T.StructType(
     [
@@ -29,6 +30,7 @@ LINEUP = T.StructType(
 )
 
 GAME_SIZE = 10
+FLUSHED = 1 << 62  # the batch number of games written before they were complete
 CELL_COLUMNS = ("game_id", "row_label", "column_label", "cell")
 
 
@@ -44,11 +46,7 @@ class LineupState:
 
     def _earlier(self, name: str, batch_id: int, schema: T.StructType) -> DataFrame:
         full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-        try:
-            df = self.spark.read.schema(full).parquet(f"{self.out}/{name}")
-        except Exception:
-            return self.spark.createDataFrame([], full)
-        return df.where(F.col("batch_id") < batch_id)
+        return read_if_written(self.spark, f"{self.out}/{name}", full).where(F.col("batch_id") < batch_id)
 
     def seen_before(self, batch_id: int) -> DataFrame:
         return self._earlier("seen", batch_id, LINEUP).drop("batch_id")
@@ -74,14 +72,16 @@ class LineupState:
 
     def flush(self) -> None:
         """Emits every game not emitted yet from the rows seen (used when the stream stops)."""
-        last = 1 << 62
-        pending = self.seen_before(last).join(self.emitted_before(last), "game_id", "left_anti")
+        pending = self.seen_before(FLUSHED).join(self.emitted_before(FLUSHED), "game_id", "left_anti")
         lineup_cells(pending, self.rates, self.champions).select(*CELL_COLUMNS).write.mode("overwrite").parquet(
-            f"{self.out}/cells/batch_id={last}"
+            f"{self.out}/cells/batch_id={FLUSHED}"
         )
 
     def cells(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out}/cells").select(*CELL_COLUMNS)
+        """Every game's cells.  What a flush wrote for a game gives way once the game is complete."""
+        cells = self.spark.read.parquet(f"{self.out}/cells")
+        early = cells.where(F.col("batch_id") == FLUSHED).join(self.emitted_before(FLUSHED), "game_id", "left_anti")
+        return cells.where(F.col("batch_id") < FLUSHED).select(*CELL_COLUMNS).unionByName(early.select(*CELL_COLUMNS))
 
 
 def start_lineup_stream(spark: SparkSession, source: str, state: LineupState, checkpoint: str, trigger: dict | None = None):

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from matchlens.operators import ingest
 from matchlens.session import scratch_path
 from matchlens.sources.matches import MATCHES, STORE_KEY
+from matchlens.tables import read_if_written
 
 HISTORY = T.StructType(
     [
@@ -42,13 +43,8 @@ class UpdateState:
         self.payloads = payloads
         self.out = out.rstrip("/")
 
-    def _earlier(self, name: str, batch_id: int, schema: str | T.StructType) -> DataFrame:
-        path = f"{self.out}/{name}"
-        try:
-            df = self.spark.read.schema(schema).parquet(path) if isinstance(schema, T.StructType) else self.spark.read.parquet(path)
-        except Exception:
-            return self.spark.createDataFrame([], schema if isinstance(schema, T.StructType) else schema)
-        return df.where(F.col("batch_id") < batch_id)
+    def _earlier(self, name: str, batch_id: int, schema: T.StructType) -> DataFrame:
+        return read_if_written(self.spark, f"{self.out}/{name}", schema).where(F.col("batch_id") < batch_id)
 
     def store_before(self, batch_id: int) -> DataFrame:
         added_schema = T.StructType([*MATCHES.fields, T.StructField("batch_id", T.LongType())])
@@ -122,7 +118,9 @@ def stage_history_feed(history: DataFrame, path: str) -> None:
 
 def new_keys(spark: SparkSession, out: str) -> DataFrame:
     """Every store key newly stored by the run, with the tracked id that first reached it."""
-    return spark.read.parquet(f"{out.rstrip('/')}/log").select(*LOG_COLUMNS)
+    kinds = {f.name: f.dataType for f in MATCHES.fields} | {"tracked_id": T.LongType()}
+    schema = T.StructType([T.StructField(name, kinds[name]) for name in LOG_COLUMNS])
+    return read_if_written(spark, f"{out.rstrip('/')}/log", schema).select(*LOG_COLUMNS)
 
 
 def update_matches_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -133,7 +131,4 @@ def update_matches_stream(spark: SparkSession, base: str) -> DataFrame:
     state = UpdateState(spark, f"{base}/matches.parquet", f"{base}/tracked.parquet", f"{base}/payloads.parquet", f"{run}/out")
     query = start_update_stream(spark, f"{run}/feed", state, f"{run}/checkpoint", {"availableNow": True})
     query.awaitTermination()
-    try:
-        return new_keys(spark, f"{run}/out")
-    except Exception:
-        return spark.createDataFrame([], "id bigint, matchId bigint, platform string, continent string, region string, tracked_id bigint")
+    return new_keys(spark, f"{run}/out")

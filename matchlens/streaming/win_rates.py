@@ -39,11 +39,9 @@ def start_win_rates_stream(
     State lives in ``checkpoint`` and survives a restart.
     """
     reader = spark.readStream.schema(MATCHES)
-    if source.rstrip("/").endswith(".parquet") and "/" in source:
-        # A single table file: watch its folder, admitting only that file name.
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        source = folder
-        reader = reader.option("pathGlobFilter", name)
+    # Spark takes a plain path for a folder; a pattern may name a single file as well.
+    source = source.rstrip("/")
+    source = f"{source[:-1]}[{source[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     agg = running_win_rates(reader.parquet(source))

@@ -2,11 +2,14 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchlens.plans import ingest, reports, statistics
 from matchlens.session import scratch_path
 from matchlens.streaming import lineups, updates, win_rates
+from matchlens.tables import read_if_written
 
 
 def _same(a, b):
@@ -19,6 +22,21 @@ def test_win_rate_stream_equals_batch(spark, data_root):
     assert _same(streamed, statistics.champion_win_rates(spark, base).drop("platform"))
 
 
+def test_win_rate_stream_reads_a_table_folder(spark, data_root, tmp_path):
+    for name in ("matches", "champions"):
+        spark.read.parquet(f"{data_root}/odd/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    streamed = win_rates.champion_win_rates_stream(spark, str(tmp_path))
+    assert _same(streamed, statistics.champion_win_rates(spark, str(tmp_path)).drop("platform"))
+
+
+def test_unreadable_state_is_not_empty_state(spark, tmp_path):
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    assert read_if_written(spark, f"{tmp_path}/none", schema).count() == 0
+    (tmp_path / "part.parquet").write_text("not a table")
+    with pytest.raises(Exception, match="part.parquet"):
+        read_if_written(spark, str(tmp_path), schema).count()
+
+
 def test_lineup_stream_equals_batch(spark, data_root):
     base = f"{data_root}/odd"
     assert _same(lineups.live_lineup_matchups(spark, base), reports.lineup_matchups(spark, base))
