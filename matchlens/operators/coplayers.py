@@ -9,7 +9,7 @@ exploded from the same match row, so the only shuffle is the final aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.predicates import BOT_PUUIDS
@@ -53,41 +53,43 @@ def co_participants(matches: DataFrame, anchors: DataFrame) -> DataFrame:
     )
 
 
-def co_player_stats(co_rows: DataFrame) -> DataFrame:
-    """Per anchor and co-player: games together, as teammates and as opponents, with wins and rates.
-
-    A win against means the co-player did not win.
-    """
-    agg = co_rows.groupBy("anchor_id", "puuid").agg(
+def _counts() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("games"),
         F.count_if(F.col("same_team")).alias("games_with"),
         F.count_if(F.col("same_team") & F.col("win")).alias("wins_with"),
         F.count_if(~F.coalesce(F.col("same_team"), F.lit(False)) & ~F.coalesce(F.col("win"), F.lit(False))).alias(
-            "_lost_against"
+            "wins_against"
         ),
-    )
+    ]
+
+
+def _names() -> list[Column]:
+    named = F.when(F.col("summoner_name").isNotNull(), F.struct("seq", "slot", "summoner_name"))
+    return [
+        F.min(named)["summoner_name"].alias("first_name"),
+        F.array_join(F.array_sort(F.collect_set("summoner_name")), ",").alias("all_names"),
+    ]
+
+
+def co_player_stats(co_rows: DataFrame) -> DataFrame:
+    """Per anchor and co-player: games together, as teammates and as opponents, with wins and rates.
+
+    A win against means the co-player did not win.
+    """
     games_against = F.col("games") - F.col("games_with")
-    return agg.select(
+    return co_rows.groupBy("anchor_id", "puuid").agg(*_counts()).select(
         "anchor_id", "puuid", "games", "games_with", "wins_with",
         games_against.alias("games_against"),
-        F.col("_lost_against").alias("wins_against"),
+        "wins_against",
         F.when(F.col("games_with") > 0, F.col("wins_with") / F.col("games_with")).alias("rate_with"),
-        F.when(games_against > 0, F.col("_lost_against") / games_against).alias("rate_against"),
+        F.when(games_against > 0, F.col("wins_against") / games_against).alias("rate_against"),
     )
 
 
 def co_player_names(co_rows: DataFrame) -> DataFrame:
     """Per anchor and co-player: the first name seen (by stored row, then slot) and all distinct names."""
-    named = F.when(F.col("summoner_name").isNotNull(), F.struct("seq", "slot", "summoner_name"))
-    agg = co_rows.groupBy("anchor_id", "puuid").agg(
-        F.min(named).alias("_first"), F.array_sort(F.collect_set("summoner_name")).alias("_names")
-    )
-    return agg.select(
-        "anchor_id",
-        "puuid",
-        F.col("_first.summoner_name").alias("first_name"),
-        F.array_join("_names", ",").alias("all_names"),
-    )
+    return co_rows.groupBy("anchor_id", "puuid").agg(*_names())
 
 
 def most_seen(co_rows: DataFrame, n: int = 50, all_names: bool = False) -> DataFrame:
@@ -100,21 +102,20 @@ def most_seen(co_rows: DataFrame, n: int = 50, all_names: bool = False) -> DataF
     """
     if n < 0:
         raise ValueError("n must be >= 0")
-    stats = co_player_stats(co_rows)
-    names = co_player_names(co_rows)
-    ranked = stats.withColumn(
+    # Counts and names come from one aggregate, so the matches are read once.
+    seen = co_rows.groupBy("anchor_id", "puuid").agg(*_counts(), *_names())
+    ranked = seen.withColumn(
         "rank", F.row_number().over(Window.partitionBy("anchor_id").orderBy(F.desc("games"), F.asc("puuid")))
     )
     if n:
         ranked = ranked.where(F.col("rank") <= n)
-    joined = ranked.join(names, ["anchor_id", "puuid"])
     summoner = F.col("all_names") if all_names else F.col("first_name")
-    return joined.select(
+    return ranked.select(
         "anchor_id",
         F.col("rank").cast("int").alias("rank"),
         "puuid",
         summoner.alias("summoner"),
         F.col("games").alias("games_played"),
         rate_cell(F.col("wins_with"), F.col("games_with")).alias("wins_with"),
-        rate_cell(F.col("wins_against"), F.col("games_against")).alias("wins_against"),
+        rate_cell(F.col("wins_against"), F.col("games") - F.col("games_with")).alias("wins_against"),
     )

@@ -60,16 +60,15 @@ def unique_bodies(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["id", "platform"])
 
 
-def attach_bodies(pending: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Pending entries with their fetched body, or a null body when unavailable."""
-    bodies = unique_bodies(payloads)
-    cols = [c for c in bodies.columns]
-    body = bodies.select(
-        F.col("id").alias("_b_id"), F.col("platform").alias("_b_platform"), F.struct(*cols).alias("body")
-    )
-    return pending.join(
-        body, (pending["match_id"] == body["_b_id"]) & (pending["platform"] == body["_b_platform"]), "left"
-    ).drop("_b_id", "_b_platform")
+def attach_store_keys(pending: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Pending entries with the store key of their fetched body and whether there is one (``available``).
+
+    Only the five key columns of the bodies are read and moved.
+    """
+    fetched = payloads.select(*STORE_KEY).dropDuplicates(["id", "platform"])
+    fetched = fetched.select(F.struct(*STORE_KEY).alias("key"), F.lit(True).alias("available"))
+    same = (F.col("match_id") == F.col("key.id")) & (pending["platform"] == F.col("key.platform"))
+    return pending.join(fetched, same, "left").withColumn("available", F.coalesce("available", F.lit(False)))
 
 
 def key_equal(left: DataFrame, right: DataFrame, key=STORE_KEY) -> Column:
@@ -108,37 +107,49 @@ ENTRY_ORDER = ("tracked_id", "position")
 def new_stored_keys(
     pending: DataFrame, payloads: DataFrame, store: DataFrame, order=ENTRY_ORDER
 ) -> tuple[DataFrame, DataFrame]:
-    """Available pending bodies whose key is not stored, credited to the first entry reaching them.
+    """Store keys of available pending bodies that are not stored, credited to the first entry reaching them.
 
     Entries are ordered by ``order`` (tracked id, then position, for one run;
     snapshots first when several are replayed).  Returns ``(new keys with
-    tracked_id and body, unavailable entries)``.
+    tracked_id, snapshot and position, unavailable entries)``; the bodies stay
+    where they are until :func:`new_rows_for_store` fetches those of the new keys.
     """
-    attached = attach_bodies(pending, payloads)
-    unavailable = attached.where(F.col("body").isNull()).select("tracked_id", "match_id", "platform", "snapshot", "position")
-    available = attached.where(F.col("body").isNotNull()).select(
-        "tracked_id", "position", "snapshot", *[F.col(f"body.{k}").alias(k) for k in STORE_KEY], "body"
+    attached = attach_store_keys(pending, payloads)
+    unavailable = attached.where(~F.col("available")).select("tracked_id", "match_id", "platform", "snapshot", "position")
+    available = attached.where("available").select("tracked_id", "snapshot", "position", "key.*")
+    # The order columns come first in the struct, so its minimum is the first entry.
+    entry = F.struct(*dict.fromkeys([*order, "tracked_id", "snapshot", "position"]))
+    first = available.groupBy(*STORE_KEY).agg(F.min(entry).alias("_first")).select(
+        *STORE_KEY, "_first.tracked_id", "_first.snapshot", "_first.position"
     )
-    first = available.groupBy(*STORE_KEY).agg(
-        F.min_by(F.struct("tracked_id", "snapshot", "position", "body"), F.struct(*order)).alias("_first")
-    ).select(*STORE_KEY, F.col("_first.tracked_id").alias("tracked_id"), F.col("_first.position").alias("position"),
-             F.col("_first.snapshot").alias("snapshot"), F.col("_first.body").alias("body"))
     seen = stored_keys_among(store, first)
     new = first.join(seen, key_equal(first, seen), "left_anti")
     return new, unavailable
 
 
-def new_rows_for_store(new: DataFrame, next_seq: int, order=ENTRY_ORDER) -> DataFrame:
-    """Pruned bodies of new keys with arrival numbers continuing from ``next_seq`` in entry order.
+def number_rows(rows: DataFrame, order: list[str], first: int, name: str = "seq") -> DataFrame:
+    """``rows`` with consecutive numbers from ``first`` in ``order``, without sorting them all in one task.
 
-    The new bodies of one run are an incremental batch; numbering them is one
-    ordered window over that batch.
+    Rows are range-partitioned and sorted; a row's number is its place in its partition after the sizes of the
+    partitions before it.  The places are checkpointed, so a lost executor cannot change them.
     """
-    ordered = new.withColumn(
-        "seq", (F.lit(next_seq) + F.row_number().over(Window.orderBy(*order, *STORE_KEY)) - 1)
-    )
-    bodies = ordered.select("seq", "body.*")
-    return prune_matches(bodies)
+    # monotonically_increasing_id holds the partition above bit 33 and the row's place in it below.
+    spread = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    spread = spread.withColumns({"_part": F.shiftright("_at", 33), "_place": F.col("_at").bitwiseAND((1 << 33) - 1)}).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    sizes = spread.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_ahead"))
+    return spread.join(sizes, "_part").withColumn(name, F.lit(first) + F.col("_ahead") + F.col("_place")).drop("_at", "_part", "_place", "_ahead")
+
+
+def new_rows_for_store(new: DataFrame, payloads: DataFrame, next_seq: int, order=ENTRY_ORDER) -> DataFrame:
+    """Pruned bodies of new keys with arrival numbers continuing from ``next_seq`` in entry order."""
+    numbered = number_rows(new.select(*order, *STORE_KEY), [*order, *STORE_KEY], next_seq).select("seq", *STORE_KEY)
+    keys = numbered.select("seq", F.struct(*STORE_KEY).alias("_key"))
+    same = F.lit(True)
+    for k in STORE_KEY:
+        same = same & payloads[k].eqNullSafe(F.col(f"_key.{k}"))
+    fetched = payloads.join(keys, same).drop("_key").dropDuplicates(["seq"])
+    return prune_matches(fetched)
 
 
 def ingest_summary(pending: DataFrame, unavailable: DataFrame, new: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def append_unique_matches(spark: SparkSession, base: str) -> DataFrame:
 def ingest_new_matches(spark: SparkSession, base: str) -> DataFrame:
     """Store keys newly stored by one update run, each with the first tracked id that reached it."""
     new, _ = ingest.new_stored_keys(_latest_pending(spark, base), _t(spark, base, "payloads"), _matches(spark, base))
-    return new.select(*STORE_KEY, "tracked_id").select("id", "matchId", "platform", "continent", "region", "tracked_id")
+    return new.select("id", "matchId", "platform", "continent", "region", "tracked_id")
 
 
 def unavailable_entries(spark: SparkSession, base: str) -> DataFrame:
@@ -126,22 +126,24 @@ def run_update(
     New bodies are pruned, numbered after the store's largest ``seq`` and
     appended to ``store_path`` first; the advanced roster is written to
     ``roster_out`` only after that, so a crash replays work and the unique key
-    absorbs it.  Returns the summary rows, the unavailable entries and the new
-    row count.
+    absorbs it.  Returns two tables, ``summary`` (per tracked row) and
+    ``unavailable`` (entries to retry), and the number of rows ``added``.
     """
     store = spark.read.parquet(store_path)
     tracked = spark.read.parquet(roster_path)
     pending = ingest.pending_history(tracked, ingest.latest_snapshots(history))
     new, unavailable = ingest.new_stored_keys(pending, payloads, store)
-    next_seq = (store.agg(F.max("seq")).first()[0] or 0) + 1
-    rows = ingest.new_rows_for_store(new, next_seq).select(*store.columns).checkpoint()
-    added = rows.count()
+    # Kept before the store grows: afterwards none of these keys would be new.
+    new = new.checkpoint()
+    added = new.count()
     if added:
+        next_seq = (store.agg(F.max("seq")).first()[0] or 0) + 1
+        rows = ingest.new_rows_for_store(new, payloads, next_seq).select(*store.columns)
         rows.write.mode("append").parquet(store_path)
     write_snapshot(ingest.advance_cursors(tracked, pending), roster_out)
     return {
-        "summary": ingest.ingest_summary(pending, unavailable, new).collect(),
-        "unavailable": unavailable.select("tracked_id", "match_id").collect(),
+        "summary": ingest.ingest_summary(pending, unavailable, new),
+        "unavailable": unavailable.select("tracked_id", "match_id"),
         "added": added,
     }
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.operators import coplayers as co
-from matchlens.operators import facts, filters, matchups, stats
+from matchlens.operators import facts, filters, matchups, stats, trends
 from matchlens.sources.matches import scan_matches
 from matchlens.tables import read_table
 
@@ -102,6 +102,16 @@ def player_matchup_win_rates(spark: SparkSession, base: str) -> DataFrame:
     return matchups.player_matchup_win_rates(_matches(spark, base), read_table(spark, base, "tracked"))
 
 
+def champion_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per month and champion: games, wins, share of picks and the win rate's change from the month before."""
+    return trends.champion_monthly_trend(_matches(spark, base), read_table(spark, base, "champions"))
+
+
+def player_streaks(spark: SparkSession, base: str) -> DataFrame:
+    """Per player: longest winning and losing streak and the current one."""
+    return trends.player_streaks(_matches(spark, base))
+
+
 def player_name_history(spark: SparkSession, base: str) -> DataFrame:
     """Per player, every display name with games and first and last start."""
     return stats.player_name_history(_matches(spark, base))
@@ -183,14 +193,16 @@ def most_seen(spark: SparkSession, base: str, n: int = 50, all_names: bool = Fal
     return co.most_seen(rows, n=n, all_names=all_names).drop("anchor_id")
 
 
+def most_seen_all_names(spark: SparkSession, base: str) -> DataFrame:
+    """The most-seen report with all names that each co-player used."""
+    return most_seen(spark, base, all_names=True)
+
+
 def roster_most_seen(spark: SparkSession, base: str, n: int = 50) -> DataFrame:
     """Top co-players of every tracked player at once."""
     return co.most_seen(co_participants(spark, base), n=n)
 
 
-MOST_SEEN_HEADERS = ["Summoner", "Games Played", "Wins With", "Wins Against"]
-
-
 def export_match_documents(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Each stored match as one JSON document; with ``out``, also written as JSON Lines."""
     from matchlens.sources.export import export_documents, write_json_lines

@@ -82,7 +82,7 @@ class UpdateState:
         new, unavailable = ingest.new_stored_keys(pending, payloads, store, order=ingest.REPLAY_ORDER)
         new = new.checkpoint()
         next_seq = (store.agg(F.max("seq")).first()[0] or 0) + 1
-        rows = ingest.new_rows_for_store(new, next_seq, order=ingest.REPLAY_ORDER).select(*MATCHES.fieldNames())
+        rows = ingest.new_rows_for_store(new, payloads, next_seq, order=ingest.REPLAY_ORDER).select(*MATCHES.fieldNames())
         tag = F.lit(batch_id).cast("long").alias("batch_id")
         part = f"batch_id={batch_id}"
         rows.select("*", tag).drop("batch_id").write.mode("overwrite").parquet(f"{self.out}/store/{part}")

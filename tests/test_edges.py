@@ -87,7 +87,7 @@ def test_shared_new_match_credited_to_lower_id_and_unavailable_reported(spark):
     assert summary == {1: (2, 1, 1), 2: (1, 0, 0)}
     cursor = {r.id: r.last_updated_match_id for r in ingest.advance_cursors(tracked, pending).collect()}
     assert cursor == {1: "11", 2: "10"}
-    stored_twice = store.unionByName(ingest.new_rows_for_store(new, 2).select(*store.columns))
+    stored_twice = store.unionByName(ingest.new_rows_for_store(new, payloads, 2).select(*store.columns))
     new_again, _ = ingest.new_stored_keys(pending, payloads, stored_twice)
     assert new_again.count() == 0
 
