@@ -2,8 +2,10 @@
 
 The model is interpolated modified Kneser-Ney.  Spark counts the n-grams of all trusted texts and turns the counts
 into probabilities by joins sharded on the n-gram.  An n-gram is a whole number: 15 bits per character under a
-leading one, so that its context and its suffix are plain bit operations.  Every document is then scored with a table
-of fixed size, and rejected if its perplexity lies outside the fences that the trusted documents of its language set.
+leading one, so that its context and its suffix are plain bit operations.  Documents are scored in bundles: each
+bundle looks up its distinct n-grams in the whole model, again by a join sharded on the n-gram, so no process ever
+holds the model.  A document is rejected if its perplexity lies above the fence that the trusted documents of its
+language set.
 """
 
 from __future__ import annotations
@@ -19,15 +21,13 @@ from matchlens.llm.staging import keep_rows, materialize, whole_text
 
 ORDER = 4
 SYMBOL_BITS = 15
-# Room of the scoring table.  Of n-grams that meet in one slot the most frequent stays; the others back off.
-TABLE_BITS = 22
 BLOCK = 1 << 18
-SPREAD = np.uint64(0x9E3779B97F4A7C15)
+BUNDLE_CHARS = 1 << 24  # text that is scored together
 
 
 def text_symbols(text: str) -> np.ndarray:
-    """The code points of a text after a space; those beyond 15 bits are folded into 15."""
-    points = np.frombuffer((" " + text).encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    """The code points of a text after ``ORDER - 1`` spaces; those beyond 15 bits are folded into 15."""
+    points = np.frombuffer((" " * (ORDER - 1) + text).encode("utf-32-le", "surrogatepass"), dtype="<u4")
     return (points & np.uint32((1 << SYMBOL_BITS) - 1)).astype(np.int64)
 
 
@@ -40,6 +40,13 @@ def ngram_keys(symbols: np.ndarray, order: int) -> np.ndarray:
     return keys
 
 
+def text_ngrams(text: str) -> Iterator[np.ndarray]:
+    """The n-grams of the highest order that end at the characters of a text, in blocks."""
+    symbols = text_symbols(text)
+    for start in range(0, len(symbols) - ORDER + 1, BLOCK):
+        yield ngram_keys(symbols[start : start + BLOCK + ORDER - 1], ORDER)
+
+
 def count_ngrams(docs: DataFrame, text_col: str) -> DataFrame:
     """``ngram`` and ``count`` of the highest order over all texts."""
 
@@ -47,10 +54,9 @@ def count_ngrams(docs: DataFrame, text_col: str) -> DataFrame:
         waiting, size = [], 0
         for batch in batches:
             for text in batch["text"]:
-                symbols = text_symbols(text)
-                for start in range(0, len(symbols), BLOCK):
-                    waiting.append(ngram_keys(symbols[start : start + BLOCK + ORDER - 1], ORDER))
-                    size += len(waiting[-1])
+                for keys in text_ngrams(text):
+                    waiting.append(keys)
+                    size += len(keys)
                     if size > 8 * BLOCK:
                         keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
                         yield pd.DataFrame({"ngram": keys, "count": counts})
@@ -78,14 +84,14 @@ def _suffix(ngram: Column, order: int) -> Column:
 
 
 def kneser_ney(counts: DataFrame) -> DataFrame:
-    """``ngram``, ``p`` (its interpolated probability), ``rest`` (the mass it leaves to lower orders when it is a
-    context) and ``count``, for all orders from the counts of the highest."""
+    """``ngram``, ``p`` (its interpolated probability) and ``rest`` (the mass it leaves to lower orders when it is a
+    context), for all orders from the counts of the highest.  The empty n-gram has the probability of any symbol."""
     levels = {ORDER: counts}
     for order in range(ORDER - 1, 0, -1):
         # Below the highest order an n-gram counts once for every symbol seen before it.
         above = levels[order + 1].groupBy(_suffix(F.col("ngram"), order + 1).alias("ngram"))
         levels[order] = materialize(above.agg(F.count("*").alias("count")), "ngram-counts")
-    symbols = levels[1].count()
+    symbols = max(levels[1].count(), 1)
     found, lower = [], None
     for order in range(1, ORDER + 1):
         level = levels[order].withColumn("context", F.shiftright("ngram", SYMBOL_BITS))
@@ -94,86 +100,94 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         contexts = level.groupBy("context").agg((F.sum(cut) / F.sum("count")).alias("rest"), F.sum("count").alias("total"))
         level = level.join(contexts, "context").withColumn("own", (F.col("count") - cut) / F.col("total"))
         if lower is None:
-            level = level.withColumn("below", F.lit(1.0 / max(symbols, 1)))
+            level = level.withColumn("below", F.lit(1.0 / symbols))
         else:
             shorter = lower.select(F.col("ngram").alias("suffix"), F.col("p").alias("below"))
             level = level.withColumn("suffix", _suffix(F.col("ngram"), order)).join(shorter, "suffix")
-        level = level.select("ngram", (F.col("own") + F.col("rest") * F.col("below")).alias("p"), "count")
+        level = level.select("ngram", (F.col("own") + F.col("rest") * F.col("below")).alias("p"))
         lower = materialize(level, "ngram-model")
         found.append(lower.withColumn("rest", F.lit(None).cast("double")))
-        none = F.lit(None).cast("double").alias("p")
-        found.append(contexts.select(F.col("context").alias("ngram"), none, F.col("total").alias("count"), "rest"))
+        any_symbol = F.when(F.col("context") == 1, 1.0 / symbols).alias("p")
+        found.append(contexts.select(F.col("context").alias("ngram"), any_symbol, "rest"))
     model = found[0]
     for part in found[1:]:
         model = model.unionByName(part)
-    return model.groupBy("ngram").agg(F.max("p").alias("p"), F.max("rest").alias("rest"), F.max("count").alias("count"))
-
-
-class ScoringTable:
-    """Probabilities and back-off masses by n-gram, in a table of fixed size."""
-
-    def __init__(self, rows: pd.DataFrame):
-        self.keys = np.zeros(1 << TABLE_BITS, dtype=np.int64)
-        self.p = np.zeros(1 << TABLE_BITS, dtype=np.float32)
-        self.rest = np.ones(1 << TABLE_BITS, dtype=np.float32)
-        rows = rows.sort_values(["count", "ngram"])  # where two meet, the last one written stays
-        at = self.slots(rows["ngram"].to_numpy())
-        self.keys[at] = rows["ngram"]
-        self.p[at] = rows["p"].fillna(0)
-        self.rest[at] = rows["rest"].fillna(1)
-        self.floor = float(self.p[self.p > 0].min()) if (self.p > 0).any() else 1.0
-
-    @staticmethod
-    def slots(ngrams: np.ndarray) -> np.ndarray:
-        return ((ngrams.view(np.uint64) * SPREAD) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-    def log_likelihood(self, symbols: np.ndarray) -> float:
-        """Summed log probability of all symbols but the first, each given up to three before it."""
-        p = np.full(len(symbols), self.floor, dtype=np.float32)
-        rest = None
-        for order in range(1, ORDER + 1):
-            keys = ngram_keys(symbols, order)
-            at = self.slots(keys)
-            seen = self.keys[at] == keys
-            here = p[order - 1 :]
-            if rest is not None:
-                here *= rest[:-1]
-            own = self.p[at]
-            np.copyto(here, own, where=seen & (own > 0))
-            rest = np.where(seen, self.rest[at], np.float32(1))
-        return float(np.log(np.maximum(p[1:], 1e-30), dtype=np.float64).sum())
-
-
-def scoring_rows(model: DataFrame) -> DataFrame:
-    """The n-grams that the scoring table holds: at most one per slot."""
-    slot = F.shiftrightunsigned(F.hash("ngram"), 32 - TABLE_BITS)
-    best = F.max(F.struct("count", "ngram", "p", "rest")).alias("best")
-    return model.groupBy(slot.alias("slot")).agg(best).select("best.*")
+    return model.groupBy("ngram").agg(F.max("p").alias("p"), F.max("rest").alias("rest"))
+
+
+def shorter_ngrams(ngrams: np.ndarray) -> list[np.ndarray]:
+    """For n-grams of the highest order, the n-grams that end alike, from the empty one up to themselves."""
+    return [ngrams & ((1 << SYMBOL_BITS * n) - 1) | (1 << SYMBOL_BITS * n) for n in range(ORDER + 1)]
+
+
+def log_probabilities(ngrams: np.ndarray, model: pd.DataFrame) -> np.ndarray:
+    """The log probability of the last symbol of each n-gram of the highest order.
+
+    ``model`` has at least the rows of the whole model that ``needed_ngrams`` names.
+    """
+    model = model.sort_values("ngram")
+    known, p, rest = (model[c].to_numpy() for c in ("ngram", "p", "rest"))
+
+    def look_up(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+        if not len(known):
+            return np.full(len(keys), np.nan)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return np.where(known[at] == keys, values[at], np.nan)
+
+    empty, *longer = shorter_ngrams(ngrams)
+    found = np.nan_to_num(look_up(empty, p), nan=1.0)
+    for keys in longer:
+        # What an unseen n-gram gets is what its context leaves over; an unseen context leaves everything.
+        left = np.nan_to_num(look_up(keys >> SYMBOL_BITS, rest), nan=1.0)
+        own = look_up(keys, p)
+        found = np.where(np.isnan(own), left * found, own)
+    return np.log(found)
+
+
+def needed_ngrams(ngrams: np.ndarray) -> np.ndarray:
+    """All n-grams and contexts that the probabilities of ``ngrams`` depend on."""
+    ends = shorter_ngrams(ngrams)
+    return np.unique(np.concatenate([np.unique(keys) for keys in [*ends, *(keys >> SYMBOL_BITS for keys in ends[1:])]]))
+
+
+def distinct_ngrams(texts: pd.Series) -> np.ndarray:
+    """The n-grams of the highest order in all texts, sorted."""
+    found, waiting, size = np.empty(0, np.int64), [], 0
+    for text in texts:
+        for keys in text_ngrams(text):
+            waiting.append(keys)
+            size += len(keys)
+            if size > 8 * BLOCK:
+                found, waiting, size = np.unique(np.concatenate([found, *waiting])), [], 0
+    return np.unique(np.concatenate([found, *waiting]))
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
     """``id``, ``lang``, ``chars`` and ``perplexity`` of every document under the model of ``trusted`` texts."""
     model = kneser_ney(materialize(count_ngrams(trusted, text_col), "ngram-counts"))
-    table = docs.sparkSession.sparkContext.broadcast(ScoringTable(scoring_rows(model).toArrow().to_pandas()))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        likelihood = table.value.log_likelihood
-        for batch in batches:
-            scores = []
-            for text in batch.pop("text"):
-                symbols, total = text_symbols(text), 0.0
-                for start in range(0, len(symbols), BLOCK):
-                    total += likelihood(symbols[start : start + BLOCK + 1])
-                scores.append(np.exp(-total / max(1, len(symbols) - 1)))
-            yield batch.assign(perplexity=scores)
-
     rows = docs.select(
         F.col(f"`{id_col}`").cast("long").alias("id"),
         F.col(f"`{lang_col}`").cast("string").alias("lang"),
         F.length(whole_text(text_col)).cast("long").alias("chars"),
         whole_text(text_col).alias("text"),
     )
-    return rows.mapInPandas(score, "id long, lang string, chars long, perplexity double")
+    bundles = (rows.agg(F.sum("chars")).first()[0] or 0) // BUNDLE_CHARS + 1
+    rows = rows.withColumn("bundle", F.pmod(F.xxhash64("id", "text"), F.lit(bundles))).repartition("bundle")
+
+    def ask(bundle: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"bundle": bundle["bundle"].iloc[0], "ngram": needed_ngrams(distinct_ngrams(bundle["text"]))})
+
+    def score(bundle: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        ngrams = distinct_ngrams(bundle["text"])
+        logs = log_probabilities(ngrams, model)
+        totals = [sum(float(logs[np.searchsorted(ngrams, keys)].sum()) for keys in text_ngrams(text)) for text in bundle["text"]]
+        found = np.exp(-np.array(totals) / np.maximum(bundle["chars"].to_numpy(), 1))
+        return bundle[["id", "lang", "chars"]].assign(perplexity=found)
+
+    asked = rows.groupBy("bundle").applyInPandas(ask, "bundle long, ngram long")
+    answers = asked.join(model, "ngram").select("bundle", "ngram", "p", "rest")
+    scored = rows.groupBy("bundle").cogroup(answers.groupBy("bundle"))
+    return scored.applyInPandas(score, "id long, lang string, chars long, perplexity double")
 
 
 def judge_quality(

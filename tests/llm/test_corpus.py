@@ -13,7 +13,7 @@ from matchlens.llm.chat import chat_digests, format_chats
 from matchlens.llm.licences import scan_licences
 from matchlens.llm.mixing import mix_shares, take_mix
 from matchlens.llm.packing import pack_documents, plan_packing
-from matchlens.llm.quality import judge_quality
+from matchlens.llm.quality import ORDER, SYMBOL_BITS, count_ngrams, judge_quality, kneser_ney, perplexities, text_symbols
 from matchlens.llm.warc import find_captures, read_captures, url_key, write_archives, write_index
 from matchlens.session import scratch_path
 
@@ -130,6 +130,30 @@ def test_quality_tells_held_out_texts_apart(spark):
     assert kept == {*range(120), 200, 201, 202, 203}
 
 
+def test_perplexity_uses_the_whole_model(spark):
+    made = random.Random(3)
+    # Made-up text of so many different characters that hardly any n-gram comes twice.
+    texts = ["".join(chr(made.randrange(0x4E00, 0x7E00)) for _ in range(40_000)) for _ in range(3)] + ["unseen"]
+    docs = made_docs(spark, [(i, t, "zh", None) for i, t in enumerate(texts)])
+    trusted = docs.filter("doc_id < 2")
+    model = {r.ngram: r for r in kneser_ney(count_ngrams(trusted, "text")).collect()}
+
+    def probability(symbols):
+        key = 1
+        for symbol in symbols:
+            key = key << SYMBOL_BITS | symbol
+        if key in model and model[key].p is not None:
+            return model[key].p
+        context = model.get(key >> SYMBOL_BITS)
+        return (context.rest if context and context.rest is not None else 1.0) * probability(symbols[1:])
+
+    found = {r.id: r.perplexity for r in perplexities(docs, trusted, "doc_id", "text", "lang").collect()}
+    for i, text in enumerate(texts):
+        symbols = text_symbols(text).tolist()
+        logs = [np.log(probability(symbols[at : at + ORDER])) for at in range(len(symbols) - ORDER + 1)]
+        assert found[i] == pytest.approx(np.exp(-np.mean(logs)), rel=1e-9)
+
+
 @pytest.mark.parametrize("operator", [scan_licences, mix_shares, pack_documents])
 def test_empty_tables(spark, operator):
     assert operator(made_docs(spark, [])).count() == 0
