@@ -4,12 +4,13 @@ The model is interpolated modified Kneser-Ney.  Spark counts the n-grams of all
 into probabilities by joins sharded on the n-gram.  An n-gram is a whole number: 15 bits per character under a
 leading one, so that its context and its suffix are plain bit operations.  Documents are scored in bundles: each
 bundle looks up its distinct n-grams in the whole model, again by a join sharded on the n-gram, so no process ever
-holds the model.  A document is rejected if its perplexity lies above the fence that the trusted documents of its
-language set.
+holds the model.  A document is rejected if its perplexity lies outside the two fences that the trusted documents of
+its language set.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +22,24 @@ from matchlens.llm.staging import keep_rows, materialize, whole_text
 
 ORDER = 4
 SYMBOL_BITS = 15
+# Stands for a word that repeats the one before it, which a few characters of context do not show.
+REPEAT = "\x01"
+REPEATED = re.compile(r"(?<!\S)(\S++)((?:\s++\1(?!\S))++)")
 BLOCK = 1 << 18
 BUNDLE_CHARS = 1 << 24  # text that is scored together
 
 
+def mark_repeats(text: str) -> str:
+    """The text with ``REPEAT`` for every word that is the same as the one before it, and for the space between them."""
+    return REPEATED.sub(lambda run: run[1] + REPEAT * len(run[2].split()), text)
+
+
 def text_symbols(text: str) -> np.ndarray:
-    """The code points of a text after ``ORDER - 1`` spaces; those beyond 15 bits are folded into 15."""
-    points = np.frombuffer((" " * (ORDER - 1) + text).encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    """The code points of a text after ``ORDER - 1`` spaces; those beyond 15 bits are folded into 15.
+
+    A repeated word is one symbol.
+    """
+    points = np.frombuffer((" " * (ORDER - 1) + mark_repeats(text)).encode("utf-32-le", "surrogatepass"), dtype="<u4")
     return (points & np.uint32((1 << SYMBOL_BITS) - 1)).astype(np.int64)
 
 
@@ -180,8 +192,10 @@ def perplexities(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str
     def score(bundle: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         ngrams = distinct_ngrams(bundle["text"])
         logs = log_probabilities(ngrams, model)
-        totals = [sum(float(logs[np.searchsorted(ngrams, keys)].sum()) for keys in text_ngrams(text)) for text in bundle["text"]]
-        found = np.exp(-np.array(totals) / np.maximum(bundle["chars"].to_numpy(), 1))
+        found = []
+        for text in bundle["text"]:
+            parts = [logs[np.searchsorted(ngrams, keys)] for keys in text_ngrams(text)]
+            found.append(np.exp(-sum(float(part.sum()) for part in parts) / max(1, sum(map(len, parts)))))
         return bundle[["id", "lang", "chars"]].assign(perplexity=found)
 
     asked = rows.groupBy("bundle").applyInPandas(ask, "bundle long, ngram long")
@@ -199,28 +213,43 @@ def judge_quality(
     spread: float = 2.0,
     short_text: float = 5.0,
 ) -> DataFrame:
-    """For every document: ``id_col``, ``lang``, ``perplexity``, ``threshold`` and ``kept``.
+    """For every document: ``id_col``, ``lang``, ``perplexity``, ``lower_threshold``, ``threshold`` and ``kept``.
 
     Trusted text is every document that ``labels`` (``id_col``, ``quality``, ``toxic``) marks as good and not toxic.
-    A language's fence lies ``spread`` times as far above the median log perplexity of its trusted documents as their
-    95 % quantile does, so no fixed share is rejected.  Texts of few characters get an allowance of ``short_text``
-    over the square root of their length, for chance.  A language without trusted text has no threshold and keeps
-    everything; documents without a language share one fence.  A null text counts as empty and is kept.
+    A language's upper fence lies ``spread`` times as far above the median log perplexity of its trusted documents as
+    their 95 % quantile does, and the lower one as far below it by their 5 % quantile, so no fixed share is rejected.
+    The upper one is measured on trusted documents that the model has not seen; without any, there is none.
+    Texts of few characters get an allowance of ``short_text`` over the square root of their length, for chance.  A
+    language without trusted text has no thresholds and keeps everything; documents without a language share one fence.  A null text counts as empty and is kept.
     """
     good = labels.filter("quality = 1 AND toxic = 0").select(F.col(f"`{id_col}`"))
     trusted = keep_rows(docs, good, id_col)
     scores = materialize(perplexities(docs, trusted, id_col, text_col, lang_col), "perplexities")
-    measured = keep_rows(scores.withColumnRenamed("id", id_col), good, id_col).filter("chars > 0")
-    quantiles = measured.groupBy("lang").agg(F.percentile_approx(F.log("perplexity"), [0.5, 0.95]).alias("q"))
-    fences = quantiles.select(F.col("lang").alias("of"), (F.col("q")[0] + spread * (F.col("q")[1] - F.col("q")[0])).alias("fence"))
+    # A model knows its own texts too well, so one half of them shows how the other half's model reads new ones.
+    half = F.pmod(F.xxhash64(F.col(f"`{id_col}`")), F.lit(2))
+    unseen = perplexities(trusted.filter(half == 1), trusted.filter(half == 0), id_col, text_col, lang_col)
+    seen = keep_rows(scores.withColumnRenamed("id", id_col), good, id_col)
+
+    def quantiles(measured: DataFrame, *shares: float) -> DataFrame:
+        found = F.percentile_approx(F.log("perplexity"), list(shares)).alias("q")
+        return measured.filter("chars > 0").groupBy(F.col("lang").alias("of")).agg(found)
+
+    def fence(name: str) -> Column:
+        return (F.col("q")[0] + spread * (F.col("q")[1] - F.col("q")[0])).alias(name)
+
+    lower = quantiles(seen, 0.5, 0.05).select("of", fence("least"))
+    upper = quantiles(unseen, 0.5, 0.95).select(F.col("of").alias("also"), fence("most"))
+    fences = lower.join(upper, F.col("of").eqNullSafe(F.col("also")), "left")
     allowance = F.lit(short_text) / F.sqrt(F.greatest("chars", F.lit(1)))
+    least, most = F.col("least") - allowance, F.col("most") + allowance
     return scores.join(fences, F.col("lang").eqNullSafe(F.col("of")), "left").select(
         F.col("id").alias(id_col),
         "lang",
         "perplexity",
-        F.exp(F.col("fence") + allowance).alias("threshold"),
-        F.coalesce((F.col("chars") == 0) | (F.log("perplexity") <= F.col("fence") + allowance), F.lit(True)).alias("kept"),
-    )
+        F.exp(least).alias("lower_threshold"),
+        F.exp(most).alias("threshold"),
+        (F.col("chars") == 0) | F.coalesce(F.log("perplexity") >= least, F.lit(True)) & F.coalesce(F.log("perplexity") <= most, F.lit(True)),
+    ).toDF(id_col, "lang", "perplexity", "lower_threshold", "threshold", "kept")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:

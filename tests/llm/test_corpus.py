@@ -154,6 +154,26 @@ def test_perplexity_uses_the_whole_model(spark):
         assert found[i] == pytest.approx(np.exp(-np.mean(logs)), rel=1e-9)
 
 
+def kind_of_junk(text):
+    words = text.split()
+    if sum(a == b for a, b in zip(words, words[1:])) > 0.3 * len(words):
+        return "repeated words"
+    return next((kind for kind, marks in JUNK_MARKS.items() if sum(map(text.count, marks)) > 0.2 * len(words)), "other")
+
+
+JUNK_MARKS = {"menus": ["|"], "shouting": ["!!"], "symbols": ["&&&", "***", "%%%", "$$$", "###"]}
+
+
+def test_quality_on_held_out_labels(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    judged = judge_quality(docs, labels.filter("doc_id % 2 = 0")).select("doc_id", "kept")
+    held = judged.join(labels.filter("doc_id % 2 = 1"), "doc_id").join(docs.select("doc_id", "text"), "doc_id").toPandas()
+    assert held[held.quality == 1].kept.mean() > 0.95
+    junk = held[held.quality == 0]
+    kept = junk.groupby(junk.text.map(kind_of_junk)).kept.mean().drop("other", errors="ignore")
+    assert len(kept) == 4 and (kept < 0.1).all(), kept
+
+
 @pytest.mark.parametrize("operator", [scan_licences, mix_shares, pack_documents])
 def test_empty_tables(spark, operator):
     assert operator(made_docs(spark, [])).count() == 0
