@@ -23,8 +23,10 @@ from matchlens.llm.staging import materialize, whole_text
 
 END_ID = 1
 LETTERS, NUMBERS = "a-zªµºß-öø-ɏ", "0-9²³¹¼½¾"
-# Texts of these characters need no Unicode normalisation; the tokenizer splits their words like this.
-PLAIN_TEXT = re.compile("[\t\n\r\x20-\x7e\xa1-ɏ]*")
+# Texts of these characters need no Unicode normalisation; the tokenizer splits their words like this.  Capitals whose
+# lower case lies beyond ɏ, such as İ and Ə, are not among them.
+PLAIN_LETTERS = "".join(c for c in map(chr, range(0xA1, 0x250)) if max(c.lower()) <= "ɏ")
+PLAIN_TEXT = re.compile(f"[\t\n\r\x20-\x7e{PLAIN_LETTERS}]*")
 PLAIN_PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^\s{LETTERS}{NUMBERS}]+")
 CACHED_WORDS = 400_000
 

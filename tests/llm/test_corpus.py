@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from matchlens.llm.chat import chat_digests, format_chats
 from matchlens.llm.licences import scan_licences
 from matchlens.llm.mixing import mix_shares, take_mix
-from matchlens.llm.packing import pack_documents, plan_packing
+from matchlens.llm.packing import PLAIN_TEXT, load_tokenizer, pack_documents, plan_packing
 from matchlens.llm.quality import ORDER, SYMBOL_BITS, count_ngrams, judge_quality, kneser_ney, perplexities, text_symbols
 from matchlens.llm.warc import find_captures, read_captures, url_key, write_archives, write_index
 from matchlens.session import scratch_path
@@ -113,6 +113,14 @@ def test_packing_places_every_token(spark):
         assert sequence.offset.tolist() == [0, *ends[:-1]] and ends[-1] <= 4096
 
 
+def test_every_plain_character_is_tokenized_in_full():
+    words = load_tokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    for letter in map(chr, range(0x250)):
+        for text in (letter, f"a{letter}b {letter}1{letter}"):
+            ids = words.tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(words.encode(text), "<u4").tolist() == ids, (hex(ord(letter)), bool(PLAIN_TEXT.fullmatch(text)))
+
+
 def test_exact_fits_are_found():
     plan = plan_packing({60: 2, 40: 1, 25: 1, 15: 1, 50: 1, 20: 2, 10: 1}, 100)
     assert sum(times for _, times in plan) == 3 and all(sum(lengths) == 100 for lengths, _ in plan)
