@@ -1,12 +1,13 @@
 """Licence recognition by sentence rules.
 
-Texts are cut into sentences and normalised.  Known sentences become identifiers, and ordered rules over the sequence
+Known sentences are looked for in normalised texts, however their lines are wrapped or marked as comments.  Known sentences become identifiers, and ordered rules over the sequence
 of a document's identifiers name its licences.  Everything runs on built-in functions; only documents with a word that
-every known sentence has one of are cut up at all.
+every known sentence has one of are searched at all.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,12 +87,14 @@ LICENCE_RULES = [
 ]
 
 # Every known sentence has one of these.
-MARKERS = r"(?i)licen[sc]e|permi(?:ssion|tted)|redistribut|public domain"
-SENTENCE_ENDS = r"(?<=[.!?])\s+|\n(?=\s*[^a-z\s])"
-DECLARATION = (
-    r"^(?:(?:this|the|all) (?:\w+ ){1,3}(?:is|are) )?(?:dual )?(?:licensed|released|distributed|published|(?:made )?available)"
-    r" under (?:the )?(?:terms of )?(?:the )?|^.*spdx license identifier "
+MARKERS = r"(?i)licen[sc]e|permi(?:ssion|tted)|redistribut|public\s+domain"
+# In a searched text, END stands between sentences, and LINE before a line that may go on with a sentence or open one.
+END, LINE = "\x02", "\x03"
+OPENING = (
+    r"(?:(?:this|the|all) (?:\w+ ){1,3}(?:is|are) )?(?:dual )?(?:licensed|released|distributed|published|(?:made )?available)"
+    r" under (?:the |an? )?(?:terms of )?(?:the |an? )?"
 )
+DECLARATION = rf"^{OPENING}|^.*spdx license identifier "
 
 
 def normalised(sentence: Column) -> Column:
@@ -101,6 +104,23 @@ def normalised(sentence: Column) -> Column:
     return F.regexp_replace(plain, DECLARATION, "under ")
 
 
+def searchable(text: Column) -> Column:
+    """Lower case, only letters and digits between single spaces, ``END`` and ``LINE``."""
+    text = F.regexp_replace(F.translate(text, END + LINE, "  "), r"(?<=[.!?])\s+", END)
+    text = F.regexp_replace(text, r"\n(?=\s*[^a-z\s])", LINE)
+    return F.regexp_replace(F.lower(text), f"[^a-z0-9{END}{LINE}]+", " ")
+
+
+def sentence_pattern() -> str:
+    """Finds the known sentences in a searchable text, the longest that fits first."""
+    texts = [re.sub("[^a-z0-9]+", " ", text.lower()).strip() for text in LICENCE_SENTENCES.values()]
+    texts = [re.sub("^neither the name of .* nor the names", f"neither the name of [^{END}]* nor the names", t) for t in texts]
+    names = "|".join(sorted((name for names in LICENCE_NAMES.values() for name in names), key=len, reverse=True))
+    known = "|".join([*sorted(texts, key=len, reverse=True), f"(?:{OPENING}|[^{END}{LINE}]*spdx license identifier )(?:{names})"])
+    known = known.replace(" ", f"[ {LINE}]+")
+    return f"(?<![^{END}{LINE}]) ?(?:{known})(?= ?(?:[{END}{LINE}]|$))"
+
+
 def known_sentences(spark: SparkSession) -> DataFrame:
     """``sentence`` (normalised) and ``sentence_id``: a fixed list."""
     texts = [(name, text) for name, text in LICENCE_SENTENCES.items()]
@@ -127,8 +147,9 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = whole_text(text_col)
     marked = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text")).filter(F.col("text").rlike(MARKERS))
-    sentences = marked.select("id", F.posexplode(F.split("text", SENTENCE_ENDS)).alias("place", "text"))
-    sentences = sentences.filter(F.col("text").rlike(MARKERS)).select("id", "place", normalised(F.col("text")).alias("sentence"))
+    matches = F.regexp_extract_all(searchable(F.col("text")), F.lit(sentence_pattern()), F.lit(0))
+    sentences = marked.select("id", F.posexplode(matches).alias("place", "text"))
+    sentences = sentences.select("id", "place", normalised(F.col("text")).alias("sentence"))
     known = sentences.join(F.broadcast(known_sentences(docs.sparkSession)), "sentence")
     places = known.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("place", "sentence_id"))).alias("found"))
     ids = F.col("found.sentence_id")

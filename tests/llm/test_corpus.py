@@ -81,6 +81,34 @@ def test_licences(spark):
     assert found == {1: ["Apache-2.0"], 2: ["MIT"], 6: ["GPL-3.0"]}
 
 
+def test_wrapped_licence_notices(spark):
+    gpl = """Copyright (C) 2020 Someone
+This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful."""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software"""
+    rows = [
+        (1, gpl),
+        (2, "\n".join(f"# {line}" for line in gpl.split("\n"))),
+        (3, "/*\n" + "\n".join(f" * {line}" for line in apache.split("\n")) + "\n */"),
+        (4, "Licensed under a Creative Commons Attribution 4.0 International License"),
+        (5, "// Licensed under the Apache License,\n// Version 2.0\n// Copyright 2020 Someone"),
+        (6, "This is not licensed under the MIT license of that other project."),
+    ]
+    found = {r.doc_id: (r.licences, r.complete) for r in scan_licences(made_docs(spark, [(i, t, None, None) for i, t in rows])).collect()}
+    gpl_only, apache_only = (["GPL-2.0-or-later"], True), (["Apache-2.0"], True)
+    assert found == {1: gpl_only, 2: gpl_only, 3: apache_only, 4: (["CC-BY-4.0"], True), 5: apache_only}
+
+
 def test_mix_meets_its_targets(spark):
     made = random.Random(0)
     rows = [(i, "w " * made.randint(0, 40), None, ["a", "a", "a", "b", None][i % 5]) for i in range(2000)]
