@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import exact_dedup, mixing, packing, passages, quality, simhash, warc
+from matchlens.llm import exact_dedup, mixing, packing, passages, quality, quantization, resampling, simhash, suffixes, warc
 from matchlens.session import scratch_path
 from matchlens.tables import read_table
 
@@ -47,3 +47,25 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     directory = warc.write_index(warc.write_archives(pages, folder), folder)
     found = warc.read_captures(warc.find_captures(pages, directory))
     return found.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's size, and what is left of it without the strings of 200 bytes that stand elsewhere too."""
+    cut = suffixes.cut_repeats(read_table(spark, base, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's weight by its likeness to the benchmark texts, and the rank of those that are drawn."""
+    return resampling.resample(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def compressed_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding's product code and what it loses."""
+    return quantization.coded_vectors(read_table(spark, base, "embeddings"))

@@ -45,6 +45,30 @@ def small_side(rows: DataFrame, name: str) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def few_rows(rows: DataFrame, weight: Column, name: str) -> DataFrame:
+    """Like :func:`small_side` for rows that hold arrays: ``weight`` is the number of elements in a row."""
+    rows = materialize(rows, name)
+    total = rows.agg(F.coalesce(F.sum(weight), F.lit(0)).alias("total")).first()["total"]
+    return F.broadcast(rows) if total <= BROADCAST_ROWS else rows
+
+
+WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+
+
+def row_keys(rows: DataFrame, id_col: str, name: str = "row") -> DataFrame:
+    """``rows`` with a unique long column ``name`` that stays the same however often the rows are read.
+
+    Ids that are whole numbers, never null and never repeated are the keys.  Otherwise the rows are numbered and
+    written out once, so that rows with the same id, or none, can be told apart.
+    """
+    column = F.col(f"`{id_col}`")
+    if dict(rows.dtypes)[id_col] in WHOLE_NUMBERS:
+        doubtful = rows.groupBy(column.alias("id")).count().where("id is null or count > 1")
+        if doubtful.isEmpty():
+            return rows.withColumn(name, column.cast("long"))
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def keep_rows(rows: DataFrame, kept: DataFrame, id_col: str) -> DataFrame:
     """The rows of ``rows``, with all their columns, whose id is in ``kept``."""
     ids = small_side(kept.select(F.col(f"`{id_col}`").alias("__kept_id")).distinct(), "kept-ids")
