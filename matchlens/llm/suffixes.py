@@ -13,13 +13,14 @@ ranges that Spark takes from sampled splitters.
     at a time.
 
 A leading token that many texts share spreads over several blocks.  What lies next to the boundary of a block is
-passed on: by the first sort to the second, and by the second as digests of whole suffixes that are counted over all
-blocks.  No task needs all places of a token.
+passed on: by the first sort to the second, and by the second to another turn of both sorts, in which tokens are
+longer and so far fewer suffixes share one.  After the last turn, digests of the whole suffixes that are still open are
+counted over all blocks.  No task needs all places of a token.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -35,8 +36,7 @@ from matchlens.llm.staging import few_rows, materialize, row_keys, whole_text
 BLOCK = 1 << 20
 PLACE_BITS = np.uint64(22)
 MULTIPLIER = 6364136223846793005
-STRINGS = "key long, digest long, row long, start long, suffixes long"
-SPANS = "row long, start long, stop long"
+STRINGS = "key long, digest long, row long, at long, start long, suffixes long"
 
 
 @lru_cache(maxsize=1)
@@ -70,12 +70,12 @@ def leading_places(hashes: np.ndarray, span: int) -> np.ndarray:
 
 
 def _cut(length: int, token: int):
-    """Texts (``row``, ``bytes``) to strings of suffixes that share their leading token."""
+    """Texts (``row``, ``at``, ``bytes``) to strings of suffixes that share their leading token."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, ends = bytes_of(batch.column("bytes"))
-            rows = batch.column("row").to_numpy()
+            names = batch.column("row").to_numpy(), batch.column("at").to_numpy()
             whole = np.maximum(np.diff(ends) - length + 1, 0)
             parts = -(-whole // BLOCK)  # a very long text is hashed in several parts
             text = np.repeat(np.arange(len(whole)), parts)
@@ -84,12 +84,12 @@ def _cut(length: int, token: int):
             block = (first - first[:1]) // BLOCK
             for near in np.split(np.arange(len(text)), np.flatnonzero(np.diff(block)) + 1):
                 if len(near):
-                    yield _strings(data, rows, ends, text[near], first[near], count[near], length, token)
+                    yield _strings(data, names, ends, text[near], first[near], count[near], length, token)
 
     return cut
 
 
-def _strings(data, rows, ends, text, first, count, length, token) -> pa.RecordBatch:
+def _strings(data, names, ends, text, first, count, length, token) -> pa.RecordBatch:
     base = first[0]
     hashes = token_hashes(data[base : first[-1] + count[-1] + length - 1], token)
     place = stretch(first - base, count)
@@ -107,13 +107,17 @@ def _strings(data, rows, ends, text, first, count, length, token) -> pa.RecordBa
         {
             "key": hashes[lead[at]].view(np.int64),
             "digest": np.array(digests, np.uint64).view(np.int64),
-            "row": rows[owner],
-            "start": start - ends[owner],
+            "row": names[0][owner],
+            "at": names[1][owner],
+            "start": start - ends[owner] + names[1][owner],
             "suffixes": suffixes,
         }
     )
 
 
+COMPARED = ("key", "row", "at", "start", "suffixes")
+
+
 def compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Strings in sorted order to those that repeat as a whole (``same``) or may repeat in part (``open``).
 
@@ -130,7 +134,7 @@ def compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         same = np.append(False, equal) | np.append(equal, False)
         unsure = np.append(True, part) | np.append(part, True)
         kept = pa.array(same | unsure)
-        found = pa.record_batch({name: batch.column(name) for name in ("key", "row", "start", "suffixes")} | {"same": same, "open": unsure})
+        found = pa.record_batch({name: batch.column(name) for name in COMPARED} | {"same": same, "open": unsure})
         yield found.filter(kept)
 
 
@@ -156,11 +160,18 @@ def equal_suffixes(text: np.ndarray, place: np.ndarray, length: int) -> np.ndarr
     return found
 
 
+def _runs(chosen: np.ndarray, string: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of the chosen suffixes that follow each other in one string."""
+    new = np.ones(len(chosen) + 1, bool)
+    new[1:-1] = (np.diff(chosen) > 1) | (string[chosen[1:]] != string[chosen[:-1]])
+    return chosen[new[:-1]], chosen[new[1:]]
+
+
 def _sort_suffixes(length: int):
     """Strings in order of their token (``key``, ``row``, ``start``, ``bytes``) to spans of repeated suffixes.
 
-    Spans with a ``digest`` are single suffixes next to the edge of a batch that equal nothing in it, or stand for
-    those that do (``same``); they are still to be compared with the other batches.
+    Spans with ``bytes`` are still to be compared with other batches: suffixes whose token stands at an edge of the
+    batch, one for all that are equal in it.
     """
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,68 +183,79 @@ def _sort_suffixes(length: int):
             count = np.diff(ends) - length + 1
             string, place = np.repeat(np.arange(len(count)), count), stretch(ends[:-1], count)
             group = equal_suffixes(data, place, length)
-            at = start[string] + place - ends[string]
             again = np.flatnonzero(group >= 0)
-            new = np.ones(len(again), bool)
-            new[1:] = (np.diff(again) > 1) | (string[again[1:]] != string[again[:-1]])
-            first, last = again[new], again[np.append(new[1:], True)[: len(again)]]
-            edge = ((key == key[0]) | (key == key[-1]))[string]
-            one = np.zeros(len(group), bool)
+            one = group < 0
             one[again[np.unique(group[again], return_index=True)[1]]] = True
-            passed = np.flatnonzero(edge & ((group < 0) | one))
-            view, digest = memoryview(data), xxhash.xxh3_128_digest
-            digests = [digest(view[p : p + length]) for p in place[passed].tolist()]
-            chosen = np.concatenate([first, passed])
+            edge = ((key == key[0]) | (key == key[-1]))[string]
+            first, last = _runs(again, string)
+            open_first, open_last = _runs(np.flatnonzero(edge & one), string)
+            texts = [data[a : b + length].tobytes() for a, b in zip(place[open_first], place[open_last], strict=True)]
+            begin, end = np.append(first, open_first), np.append(last, open_last)
+            shift = start[string] - ends[string]
             yield pa.record_batch(
                 {
-                    "row": row[string[chosen]],
-                    "start": at[chosen],
-                    "stop": np.concatenate([at[last], at[passed]]) + length,
-                    "same": np.concatenate([np.ones(len(first), bool), group[passed] >= 0]),
-                    "digest": pa.array([None] * len(first) + digests, pa.binary()),
+                    "row": row[string[begin]],
+                    "start": (place + shift)[begin],
+                    "stop": (place + shift)[end] + length,
+                    "bytes": pa.array([None] * len(first) + texts, pa.binary()),
                 }
             )
 
     return sort
 
 
-def repeated_spans(texts: DataFrame, length: int = 200, token: int = 64) -> DataFrame:
+def _digests(length: int):
+    """Texts (``row``, ``at``, ``bytes``) to the digest of each suffix."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, ends = bytes_of(batch.column("bytes"))
+            count = np.diff(ends) - length + 1
+            text, place = np.repeat(np.arange(len(count)), count), stretch(ends[:-1], count)
+            view, of = memoryview(data), xxhash.xxh3_128_digest
+            start = batch.column("at").to_numpy()[text] + place - ends[text]
+            found = pa.array([of(view[p : p + length]) for p in place.tolist()], pa.binary())
+            yield pa.record_batch({"digest": found, "row": batch.column("row").to_numpy()[text], "start": start})
+
+    return digest
+
+
+def repeated_spans(texts: DataFrame, length: int = 200, tokens: Sequence[int] = (64, 184)) -> DataFrame:
     """``row``, ``start`` and ``stop`` of every stretch of bytes that is covered by repeated strings.
 
     ``texts`` holds a unique long ``row`` and ``bytes``.  A string of ``length`` bytes is repeated when it starts at
-    two places, in one text or in two; copies may overlap.  Spans of a row can overlap each other.
+    two places, in one text or in two; copies may overlap.  Spans of a row can overlap each other.  ``tokens`` are the
+    lengths of leading tokens, one for each turn.
     """
-    if not 8 <= token < length:
-        raise ValueError("a token has at least 8 bytes and fewer than the repeated string")
-    strings = materialize(texts.select("row", "bytes").mapInArrow(_cut(length, token), STRINGS), "strings")
+    if any(not 1 <= token < length for token in tokens) or length < 8:
+        raise ValueError("tokens are shorter than the repeated string, which has at least 8 bytes")
+    if "at" not in texts.columns:
+        texts = texts.withColumn("at", F.lit(0).cast("long"))
+    if not tokens:
+        digests = materialize(texts.select("row", "at", "bytes").mapInArrow(_digests(length), "digest binary, row long, start long"), "suffixes")
+        common = digests.groupBy("digest").count().where("count > 1").select("digest")
+        return digests.join(common, "digest", "left_semi").select("row", "start", (F.col("start") + length).alias("stop"))
+
+    strings = materialize(texts.select("row", "at", "bytes").mapInArrow(_cut(length, tokens[0]), STRINGS), "strings")
     order = ["key", "digest", "row", "start"]
     compared = strings.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        compare_strings, "key long, row long, start long, suffixes long, same boolean, open boolean"
+        compare_strings, "key long, row long, at long, start long, suffixes long, same boolean, open boolean"
     )
     compared = materialize(compared, "compared-strings")
     whole = compared.where("same").select("row", "start", (F.col("start") + F.col("suffixes") + (length - 1)).alias("stop"))
 
-    wanted = compared.where("open").groupBy("row").agg(F.collect_list(F.struct("key", "start", "suffixes")).alias("parts"))
-    parts = F.transform(
-        "parts",
-        lambda p: F.struct(
-            p["key"].alias("key"),
-            p["start"].alias("start"),
-            F.substring(F.col("bytes"), p["start"].cast("int") + 1, p["suffixes"].cast("int") + (length - 1)).alias("bytes"),
-        ),
-    )
-    opened = texts.join(few_rows(wanted, F.size("parts"), "open-strings"), "row").select("row", F.explode(parts).alias("p"))
+    wanted = compared.where("open").groupBy("row", "at").agg(F.collect_list(F.struct("key", "start", "suffixes")).alias("parts"))
+    place = lambda p: (p["start"] - F.col("at")).cast("int") + 1
+    text = lambda p: F.substring(F.col("bytes"), place(p), p["suffixes"].cast("int") + (length - 1))
+    parts = F.transform("parts", lambda p: F.struct(p["key"].alias("key"), p["start"].alias("start"), text(p).alias("bytes")))
+    opened = texts.join(few_rows(wanted, F.size("parts"), "open-strings"), ["row", "at"]).select("row", F.explode(parts).alias("p"))
     opened = materialize(opened.select("row", "p.*"), "open-texts")
-    sorted_ = opened.repartitionByRange("key", "row", "start").sortWithinPartitions("key", "row", "start")
-    found = materialize(
-        sorted_.mapInArrow(_sort_suffixes(length), f"{SPANS}, same boolean, digest binary"), "repeated-suffixes"
-    )
-    passed = found.where("digest is not null")
-    across = passed.groupBy("digest").count().where("count > 1").select("digest")
-    late = passed.where("not same").join(across, "digest", "left_semi")
-    return whole.unionByName(found.where("digest is null").select("row", "start", "stop")).unionByName(
-        late.select("row", "start", "stop")
-    )
+    by_token = opened.repartitionByRange("key", "row", "start").sortWithinPartitions("key", "row", "start")
+    found = by_token.mapInArrow(_sort_suffixes(length), "row long, start long, stop long, bytes binary")
+    found = materialize(found, "repeated-suffixes")
+    passed = found.where("bytes is not null").select("row", F.col("start").alias("at"), "bytes")
+    settled = found.where("bytes is null").select("row", "start", "stop")
+    return whole.unionByName(settled).unionByName(repeated_spans(passed, length, tokens[1:]))
 
 
 def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,7 +284,7 @@ def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def cut_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, token: int = 64
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, tokens: Sequence[int] = (64, 184)
 ) -> DataFrame:
     """Every text without the strings of ``length`` bytes that stand anywhere else in the corpus.
 
@@ -274,7 +296,7 @@ def cut_repeats(
     are ignored.
     """
     texts = row_keys(docs.select(F.col(f"`{id_col}`").alias("id"), whole_text(text_col).cast("binary").alias("bytes")), "id")
-    spans = repeated_spans(texts, length, token)
+    spans = repeated_spans(texts, length, tokens)
     spans = spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     joined = texts.join(few_rows(spans, F.size("spans"), "spans"), "row", "left")
     kind = dict(texts.dtypes)["id"]
