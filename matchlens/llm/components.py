@@ -1,12 +1,8 @@
-"""Connected components: of a large graph by alternating star contractions, and of a task's rows in memory."""
+"""Connected components of the rows that one task holds."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from matchlens.llm.staging import materialize
 
 
 class Forest:
@@ -25,43 +21,3 @@ class Forest:
             self.root[np.maximum(a, b)] = np.minimum(a, b)
             while not np.array_equal(self.root, self.root[self.root]):
                 self.root = self.root[self.root]
-
-
-def _signature(edges: DataFrame) -> tuple[int, int]:
-    row = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("s")).first()
-    return row["n"], int(row["s"] or 0)
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every neighbour above a node to the smallest node around it."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and all its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    moved = edges.join(least, "a").filter("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
-
-
-def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
-    """``node`` and ``component`` (the smallest node reachable) for every node of an undirected edge list.
-
-    Edges may repeat or run either way; loops and null ends are ignored, so a node without another neighbour is
-    absent.  Each round is written to the shared checkpoint folder; the graph never reaches the driver.  A hub's
-    minimum is aggregated before the shuffle, and its join is one that adaptive execution can split.
-    """
-    a, b = F.col(f"`{left}`"), F.col(f"`{right}`")
-    edges = edges.filter(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
-    edges = materialize(edges, "component-edges")
-    before = _signature(edges)
-    while before[0]:
-        edges = materialize(_small_star(_large_star(edges)), "component-edges")
-        after = _signature(edges)
-        if after == before:
-            break
-        before = after
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

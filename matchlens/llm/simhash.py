@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.llm.components import Forest, connected_components
+from matchlens.llm.components import Forest
 from matchlens.llm.staging import keep_rows, materialize, whole_text
+from matchlens.operators.components import connected_components
 
 SLICES = 4
 SLICE_BITS = 16
