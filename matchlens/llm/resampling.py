@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.llm.buffers import bytes_of, stretch
-from matchlens.llm.staging import whole_text
+from matchlens.llm.staging import materialize, whole_text
 from matchlens.operators.ingest import number_rows
 
 # Bytes from the end of a span that the table covers; longer spans are folded in blocks of this size.
@@ -140,7 +140,7 @@ def bucket_counts(texts: DataFrame, most_words: int = 1, buckets: int = 10_000)
         yield pa.record_batch({"bucket": used, "count": total[used]})
 
     parts = texts.select("bytes").mapInArrow(count, "bucket long, count long")
-    return parts.groupBy("bucket").agg(F.sum("count").alias("count"))
+    return materialize(parts.groupBy("bucket").agg(F.sum("count").alias("count")), "bucket-counts")
 
 
 def bucket_gains(corpus: DataFrame, target: DataFrame, buckets: int = 10_000) -> DataFrame:
@@ -210,7 +210,7 @@ def resample(
 
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), whole_text(text_col).cast("binary").alias("bytes"))
-    scored = texts.mapInArrow(weigh, f"id {kind}, n_features long, n_words long, weight long")
+    scored = materialize(texts.mapInArrow(weigh, f"id {kind}, n_features long, n_words long, weight long"), "weights")
     scored = scored.withColumn("score", F.col("weight") + _noise(F.col("id"), seed)).withColumn("behind", -F.col("score"))
     able = F.col("n_words") >= least_words
     # Documents with enough words come first, in the order of the draw, so a place is a rank.
