@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from matchlens.functions.predicates import BOT_ACCOUNT_ID
 from matchlens.operators.facts import explode_participants
 from matchlens.operators.filters import prune_matches
+from matchlens.session import materialize
 
 
 def _keeps_a_human(matches: DataFrame) -> Column:
@@ -63,11 +64,6 @@ def count_missing_puuids(matches: DataFrame) -> DataFrame:
     return matches.agg(F.count_if(F.coalesce(missing, F.lit(False))).alias("matches"))
 
 
-def _platform_regions(platforms: DataFrame) -> DataFrame:
-    """One region per platform (the smallest code if the catalogue lists several), so lookups never fan out."""
-    return platforms.groupBy("platform").agg(F.min("region").alias("region"))
-
-
 def _unique_directory_key(directory: DataFrame, key: str) -> DataFrame:
     """Directory keys (per platform) held by exactly one row with a non-empty puuid; empty keys never match."""
     d = directory.where(F.coalesce(F.length(key), F.lit(0)) > 0)
@@ -141,64 +137,75 @@ def backfill_puuids(matches: DataFrame, directory: DataFrame, platforms: DataFra
     return apply_participant_updates(matches, hits, {"puuid": "puuid"}), sources
 
 
+def rekey_outcomes(matches: DataFrame, payloads: DataFrame, staged: DataFrame | None = None) -> DataFrame:
+    """``seq``, ``id``, ``platform`` and ``outcome`` of every stored row, decided on keys alone.
+
+    ``staged``: a row of ``staged`` has the same id.  ``renewed``: a body with the same id and platform was fetched.
+    ``remapped``: all others.
+    """
+    fetched = payloads.select(F.col("id").alias("_id"), F.col("platform").alias("_platform"), F.lit(True).alias("_new")).distinct()
+    keys = matches.select("seq", "id", "platform")
+    keys = keys.join(fetched, (keys["id"] == fetched["_id"]) & (keys["platform"] == fetched["_platform"]), "left")
+    if staged is None:
+        keys = keys.withColumn("_done", F.lit(False))
+    else:
+        done = staged.select(F.col("id").alias("_staged_id"), F.lit(True).alias("_done")).distinct()
+        keys = keys.join(done, keys["id"] == done["_staged_id"], "left")
+    outcome = F.when(F.col("_done"), "staged").when(F.col("_new"), "renewed").otherwise("remapped")
+    return keys.select("seq", "id", "platform", outcome.alias("outcome"))
+
+
 def rekey_matches(
-    matches: DataFrame, payloads: DataFrame, directory: DataFrame, platforms: DataFrame
+    matches: DataFrame, payloads: DataFrame, directory: DataFrame, platforms: DataFrame, staged: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Moves stored matches to the current id space; returns ``(next store, outcome per stored row)``.
+    """Moves stored matches to the current id space; returns ``(rows for the new store, outcome per stored row)``.
 
     A row with a fetched body (same id and platform) is ``renewed`` with that
     body pruned.  Otherwise it is ``remapped``: each participant found by exact
-    name in the directory rows of the match platform's region (exactly one
+    name in the directory rows of the match platform's regions (exactly one
     row) takes that row's summoner and account ids, and the row is marked as
     partially migrated; puuids never change.
+
+    ``staged`` holds the rows that an earlier, unfinished run has moved.  Stored rows with the id of any of them are
+    skipped and are not among the new rows.
     """
+    decided = materialize(rekey_outcomes(matches, payloads, staged), "rekey-outcomes")
     bodies = prune_matches(payloads.dropDuplicates(["id", "platform"]))
-    body_cols = [c for c in matches.columns if c != "seq"]
-    fresh = bodies.select(
-        F.col("id").alias("_f_id"), F.col("platform").alias("_f_platform"), F.struct(*body_cols).alias("_fresh")
-    )
-    flagged = matches.join(
-        fresh, (matches["id"] == fresh["_f_id"]) & (matches["platform"] == fresh["_f_platform"]), "left"
-    )
-    renewed = flagged.where(F.col("_fresh").isNotNull()).select("seq", "_fresh.*")
-    stale = flagged.where(F.col("_fresh").isNull()).select(*matches.columns)
+    renewed = bodies.join(decided.where("outcome = 'renewed'").select("seq", "id", "platform"), ["id", "platform"])
+    remapped = decided.where("outcome = 'remapped'").select("seq")
 
-    parts = explode_participants(stale, ["summoner_name"], match_columns=("seq", "platform"))
-    regions = _platform_regions(platforms).select(F.col("platform").alias("_plat"), F.col("region").alias("_region"))
-    parts = parts.join(regions, parts["platform"] == regions["_plat"], "left")
     names = (
-        directory.groupBy("region", "name")
+        directory.join(platforms.select("region", "platform").distinct(), "region")
+        .groupBy(F.col("platform").alias("_platform"), F.col("name").alias("_name"))
         .agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct("summoner_id", "account_id")).alias("_ids"))
         .where(F.col("_n") == 1)
     )
+    parts = explode_participants(matches, ["summoner_name"], match_columns=("seq", "platform")).join(remapped, "seq", "left_semi")
     looked = parts.join(
-        names, (parts["_region"] == names["region"]) & (parts["summoner_name"] == names["name"]), "left"
+        names, (parts["platform"] == names["_platform"]) & (parts["summoner_name"] == names["_name"]), "left"
     ).select("seq", "slot", F.col("_ids.summoner_id").alias("summoner_id"), F.col("_ids.account_id").alias("account_id"),
              F.col("_n").isNotNull().alias("resolved"))
-    remapped_store = apply_participant_updates(
-        stale, looked.where("resolved"), {"summonerId": "summoner_id", "accountId": "account_id"}, keep_on_null=False
+    moved = apply_participant_updates(
+        matches.join(remapped, "seq", "left_semi"), looked.where("resolved"),
+        {"summonerId": "summoner_id", "accountId": "account_id"}, keep_on_null=False,
+    )
+    new_rows = renewed.select(*matches.columns).withColumn("partial_migration", F.lit(False)).unionByName(
+        moved.withColumn("partial_migration", F.lit(True))
     )
     counts = looked.groupBy("seq").agg(
         F.count_if("resolved").alias("remapped"), F.count_if(~F.col("resolved")).alias("unresolved")
     )
-    next_store = renewed.select(*matches.columns).withColumn("partial_migration", F.lit(False)).unionByName(
-        remapped_store.withColumn("partial_migration", F.lit(True))
-    )
-    outcomes = (
-        flagged.select("seq", "id", F.when(F.col("_fresh").isNotNull(), "renewed").otherwise("remapped").alias("outcome"))
-        .join(counts, "seq", "left")
-        .select(
-            "seq", "id", "outcome",
-            F.coalesce("remapped", F.lit(0)).alias("remapped"), F.coalesce("unresolved", F.lit(0)).alias("unresolved"),
-        )
+    outcomes = decided.join(counts, "seq", "left").select(
+        "seq", "id", "outcome",
+        F.coalesce("remapped", F.lit(0)).alias("remapped"), F.coalesce("unresolved", F.lit(0)).alias("unresolved"),
     )
-    return next_store, outcomes
+    return new_rows, outcomes
 
 
 def rekey_summary(outcomes: DataFrame) -> DataFrame:
     """Four counters: staged and renewed count stored rows; remapped and unresolved count participants."""
     return outcomes.agg(
-        F.lit(0).cast("long").alias("staged"),
+        F.count_if(F.col("outcome") == "staged").alias("staged"),
         F.count_if(F.col("outcome") == "renewed").alias("renewed"),
         F.coalesce(F.sum("remapped"), F.lit(0)).cast("long").alias("remapped"),
         F.coalesce(F.sum("unresolved"), F.lit(0)).cast("long").alias("unresolved"),

@@ -124,13 +124,18 @@ def refresh_tracked(tracked: DataFrame, directory: DataFrame) -> tuple[DataFrame
     return roster, missing
 
 
-def rekey_tracked(tracked: DataFrame, directory: DataFrame) -> DataFrame:
+def rekey_tracked(tracked: DataFrame, directory: DataFrame, staged: DataFrame | None = None) -> DataFrame:
     """Re-resolves the roster by exact name and region into the directory's current ids.
 
     With exactly one directory row, puuid, account id and summoner id take its
     values; otherwise the row is unchanged.  When several rows end with one
     puuid, only the lowest id stays.
+
+    ``staged`` holds the roster rows that an earlier, unfinished run has moved.  They are skipped, and no other row
+    with one of their puuids is added.
     """
+    if staged is not None:
+        tracked = tracked.join(staged.select("id"), "id", "left_anti")
     d = directory.select(
         F.col("name").alias("_d_name"), F.col("region").alias("_d_region"),
         F.struct(F.col("puuid"), F.col("account_id"), F.col("summoner_id")).alias("_d"),
@@ -146,5 +151,7 @@ def rekey_tracked(tracked: DataFrame, directory: DataFrame) -> DataFrame:
         F.when(one, F.col("_d.summoner_id")).otherwise(F.col("summoner_id")).alias("summoner_id"),
         "last_updated_match_id",
     )
+    if staged is not None:
+        rekeyed = rekeyed.join(staged.select("puuid"), "puuid", "left_anti")
     keep = rekeyed.groupBy("puuid").agg(F.min("id").alias("id"))
     return rekeyed.join(keep, ["puuid", "id"], "left_semi").select(*ROSTER_COLUMNS)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchlens.operators import repair, roster
 from matchlens.plans.statistics import _matches
+from matchlens.session import materialize
+from matchlens.sources.matches import MATCHES
 from matchlens.sources.sinks import write_snapshot
-from matchlens.tables import read_table
+from matchlens.tables import read_if_written, read_table
 
 
 def purge_all_bot_matches(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -66,10 +68,10 @@ def rekey_tracked(spark: SparkSession, base: str) -> DataFrame:
     return roster.rekey_tracked(read_table(spark, base, "tracked"), read_table(spark, base, "directory"))
 
 
-def _rekey(spark: SparkSession, base: str):
+def _rekey(spark: SparkSession, base: str, staged: DataFrame | None = None):
     return repair.rekey_matches(
         _matches(spark, base), read_table(spark, base, "payloads"), read_table(spark, base, "directory"),
-        read_table(spark, base, "platforms"),
+        read_table(spark, base, "platforms"), staged,
     )
 
 
@@ -89,3 +91,25 @@ def update_api_key(spark: SparkSession, base: str, store_out: str | None = None,
     if roster_out:
         write_snapshot(rekey_tracked(spark, base), roster_out)
     return repair.rekey_summary(outcomes)
+
+
+REKEYED_MATCHES = T.StructType([*MATCHES.fields, T.StructField("partial_migration", T.BooleanType())])
+
+
+def resume_api_key_update(spark: SparkSession, base: str, staging: str) -> DataFrame:
+    """Completes a re-key whose new roster and store lie in ``staging``, and returns the outcome per stored row.
+
+    Players and matches that are there already (``staging/tracked`` and ``staging/matches``, either may be missing) are
+    skipped; the others are moved and appended.  Then ``staging`` holds the whole new roster and store, and
+    ``staging/reports`` the four counters of every run.  The tables in ``base`` stay as they are.
+    """
+    players, store = f"{staging.rstrip('/')}/tracked", f"{staging.rstrip('/')}/matches"
+    tracked = read_table(spark, base, "tracked").select(*roster.ROSTER_COLUMNS)
+    staged_players = read_if_written(spark, players, tracked.schema)
+    staged_matches = read_if_written(spark, store, REKEYED_MATCHES)
+    new_rows, outcomes = _rekey(spark, base, staged_matches)
+    outcomes = materialize(outcomes, "resumed-outcomes")
+    roster.rekey_tracked(tracked, read_table(spark, base, "directory"), staged_players).write.mode("append").parquet(players)
+    new_rows.write.mode("append").parquet(store)
+    repair.rekey_summary(outcomes).write.mode("append").parquet(f"{staging.rstrip('/')}/reports")
+    return outcomes
