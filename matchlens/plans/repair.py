@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchlens.operators import repair, roster
+from matchlens.operators import corrections, repair, roster
 from matchlens.plans.statistics import _matches
-from matchlens.session import materialize
+from matchlens.session import materialize, scratch_path
 from matchlens.sources.matches import MATCHES
 from matchlens.sources.sinks import write_snapshot
 from matchlens.tables import read_if_written, read_table
@@ -113,3 +114,31 @@ def resume_api_key_update(spark: SparkSession, base: str, staging: str) -> DataF
     new_rows.write.mode("append").parquet(store)
     repair.rekey_summary(outcomes).write.mode("append").parquet(f"{staging.rstrip('/')}/reports")
     return outcomes
+
+
+def corrected_champion_stats(spark: SparkSession, base: str, figures: str | None = None, out: str | None = None) -> DataFrame:
+    """Champion figures before and after the fetched bodies renew the store and all-bot matches leave it.
+
+    ``figures`` is the ``out`` of an earlier run, whose figures belong to the stored matches; without it they are
+    counted once.  ``out`` (a new folder, by default one under the checkpoint folder) gets the changed store as
+    ``matches`` and its figures as ``champions`` and ``matchups``, from which the next change goes on.
+    """
+    out = out or scratch_path(spark, "corrected-figures")
+    matches = _matches(spark, base)
+    change = corrections.renewed_store(matches, read_table(spark, base, "payloads"))
+    counts = {"champions": corrections.champion_counts, "matchups": corrections.matchup_counts}
+    before = {}
+    for name, count in counts.items():
+        before[name] = spark.read.parquet(f"{figures}/{name}") if figures else materialize(count(matches), f"{name}-before")
+        write_snapshot(corrections.corrected(before[name], change, count), f"{out}/{name}")
+    write_snapshot(change.apply(matches), f"{out}/matches")
+    old = before["champions"].select(F.col("champion_id").alias("of"), F.col("games").alias("games_before"), F.col("wins").alias("wins_before"))
+    new = spark.read.parquet(f"{out}/champions")
+    return new.join(old, new["champion_id"].eqNullSafe(old["of"]), "left").select(
+        "champion_id",
+        F.coalesce("games_before", F.lit(0)).alias("games_before"),
+        F.coalesce("wins_before", F.lit(0)).alias("wins_before"),
+        "games",
+        "wins",
+        F.when(F.col("games") > 0, F.col("wins") / F.col("games")).alias("win_rate"),
+    ).where("games_before > 0 or games > 0")

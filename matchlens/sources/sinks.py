@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def export_report_csv(report: DataFrame, path: str, headers: list[str] | None = None) -> bool:
@@ -31,3 +34,18 @@ def write_snapshot(table: DataFrame, path: str) -> str:
     """Writes the next snapshot of a table to a new location; the previous one is left as it is."""
     table.write.mode("errorifexists").parquet(path)
     return path
+
+
+@contextmanager
+def exact_numbers(spark: SparkSession) -> Iterator[None]:
+    """Parquet files written meanwhile keep every number inside VARIANT columns as it is.
+
+    Otherwise Spark gives a field one type for the whole file, and 1 comes back as 1.0 where another row has 2.5.
+    """
+    setting = "spark.sql.variant.inferShreddingSchema"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
