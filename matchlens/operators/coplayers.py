@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlens.functions.predicates import BOT_PUUIDS
+from matchlens.functions.predicates import BOT_PUUIDS, is_player_puuid
 from matchlens.functions.text import rate_cell
 from matchlens.operators.matchups import indexed_participants
 
@@ -34,6 +34,8 @@ def co_participants(matches: DataFrame, anchors: DataFrame) -> DataFrame:
     arr = indexed_participants(matches, _CO_LEAVES)
     per_match = matches.select("seq", arr.alias("_all"))
     present = per_match.select("seq", "_all", F.explode(F.array_distinct(F.col("_all.puuid"))).alias("_puuid"))
+    # The placeholders that all bots share would meet in one task of the join.
+    present = present.where(is_player_puuid(F.col("_puuid")))
     roster = anchors.select(F.col("id").alias("anchor_id"), F.col("puuid").alias("_anchor_puuid"))
     hit = present.join(roster, F.col("_puuid") == F.col("_anchor_puuid"))
     anchor_side = F.get(F.filter("_all", lambda x: x["puuid"] == F.col("_anchor_puuid")), 0)["side"]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlens.operators.components import connected_components
+from matchlens.operators.ingest import number_rows
 from matchlens.operators.lookups import handle_matches
+from matchlens.session import materialize
 
 ROSTER_COLUMNS = ("id", "puuid", "name", "tagline", "region", "account_id", "summoner_id", "last_updated_match_id")
 
@@ -27,10 +29,8 @@ def track_players(tracked: DataFrame, requests: DataFrame, directory: DataFrame)
     hits = handle_matches(track, directory)
     known = tracked.select(F.col("puuid").alias("dir_puuid"), F.lit(True).alias("_tracked")).distinct()
     flagged = hits.join(known, "dir_puuid", "left")
-    first_of_puuid = F.min(F.when((F.col("name") != "") & F.col("_tracked").isNull(), F.col("seq"))).over(
-        Window.partitionBy("dir_puuid")
-    )
-    flagged = flagged.withColumn("_first", first_of_puuid)
+    new = flagged.where((F.col("name") != "") & F.col("_tracked").isNull() & F.col("dir_puuid").isNotNull())
+    flagged = flagged.join(new.groupBy("dir_puuid").agg(F.min("seq").alias("_first")), "dir_puuid", "left")
     status = (
         F.when(F.col("name") == "", "empty")
         .when(F.col("matches") == 0, "not_found")
@@ -40,10 +40,9 @@ def track_players(tracked: DataFrame, requests: DataFrame, directory: DataFrame)
     )
     statuses = flagged.select("seq", "name", "tagline", "region", F.col("dir_puuid").alias("puuid"), status.alias("status"))
     max_id = tracked.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    # The added requests of one run are a short list; numbering them is one small ordered window.
-    added = flagged.where(status == "added").withColumn("_rank", F.row_number().over(Window.orderBy("seq")))
+    added = number_rows(flagged.where(status == "added"), ["seq"], max_id + 1, "_id")
     new_rows = added.select(
-        (F.lit(max_id) + F.col("_rank")).cast("long").alias("id"),
+        F.col("_id").cast("long").alias("id"),
         F.col("dir_puuid").alias("puuid"),
         F.col("dir_name").alias("name"),
         F.col("dir_tagline").alias("tagline"),
@@ -55,50 +54,52 @@ def track_players(tracked: DataFrame, requests: DataFrame, directory: DataFrame)
     return tracked.select(*ROSTER_COLUMNS).unionByName(new_rows), statuses
 
 
+def _removed_in_order(requests: Column, rows: Column) -> Column:
+    """``seq`` and ``removed_id`` per request, each taking the first row with its target that is still there."""
+
+    def apply(left: Column, request: Column) -> Column:
+        hits = F.filter(left["rows"], lambda r: F.array_contains(r["targets"], request["target"]))
+        gone = F.get(hits, 0)["id"]
+        return F.struct(
+            F.filter(left["rows"], lambda r: ~r["id"].eqNullSafe(gone)).alias("rows"),
+            F.concat(left["done"], F.array(F.struct(request["seq"].alias("seq"), gone.alias("removed_id")))).alias("done"),
+        )
+
+    start = F.struct(rows.alias("rows"), F.array().cast("array<struct<seq: bigint, removed_id: bigint>>").alias("done"))
+    return F.aggregate(requests, start, apply)["done"]
+
+
 def untrack_players(tracked: DataFrame, requests: DataFrame, directory: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Removes at most one row per untrack request, in request order; returns ``(next roster, statuses)``.
 
-    A handle that resolves to one directory row targets the tracked row with
-    that puuid; otherwise the request targets the lowest-id row still present
-    whose stored name equals the request name exactly.  Requests only interact
-    through rows of one stored name, so the ordered replay runs per name group
-    (a cogrouped pandas step over that group's rows and requests).
+    A handle that resolves to one directory row targets the tracked rows with that puuid; any other one targets the
+    rows whose stored name equals the request name exactly.  The lowest id that is still there goes.  Requests only
+    depend on each other when they can reach the same rows, so each such group is replayed on its own.
     """
     untrack = requests.where(F.col("action") == "untrack").select("seq", "name", "tagline", "region")
-    hits = handle_matches(untrack, directory)
-    by_puuid = tracked.groupBy(F.col("puuid").alias("dir_puuid")).agg(
-        F.min(F.struct("id", "name")).alias("_target")
-    )
-    targeted = hits.join(by_puuid, "dir_puuid", "left").select(
-        "seq",
-        F.when(F.col("matches") == 1, F.col("_target.id")).alias("target_id"),
-        F.when(F.col("matches") == 1, F.col("_target.name")).otherwise(F.col("name")).alias("group_name"),
-        (F.col("matches") == 1).alias("by_puuid"),
+    by_puuid, by_name = (lambda c: F.concat(F.lit("puuid:"), c)), (lambda c: F.concat(F.lit("name:"), c))
+    wanted = handle_matches(untrack, directory).select(
+        "seq", F.when(F.col("matches") == 1, by_puuid(F.col("dir_puuid"))).otherwise(by_name(F.col("name"))).alias("target")
     )
-    lost = targeted.where(F.col("by_puuid") & F.col("target_id").isNull()).select(
-        "seq", F.lit(None).cast("long").alias("removed_id"), F.lit("not_tracked").alias("status")
+    wanted = materialize(wanted, "untrack-requests")
+    reached = tracked.select("id", F.explode(F.array(by_puuid(F.col("puuid")), by_name(F.col("name")))).alias("target"))
+    reached = reached.join(wanted.select("target").distinct(), "target", "left_semi")
+    rows = materialize(reached.groupBy("id").agg(F.sort_array(F.collect_set("target")).alias("targets")), "untrack-rows")
+    ends = rows.select(F.array_min("targets").alias("a"), F.array_max("targets").alias("b"))
+    groups = connected_components(ends).select(F.col("node").alias("target"), F.col("component").alias("_group"))
+    group = F.coalesce("_group", "target").alias("group")
+
+    asked = wanted.join(groups, "target", "left").select(group, "seq", "target")
+    asked = asked.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("seq", "target"))).alias("requests"))
+    there = rows.withColumn("target", F.array_min("targets")).join(groups, "target", "left").select(group, "id", "targets")
+    there = there.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("id", "targets"))).alias("rows"))
+    nobody = F.array().cast("array<struct<id: bigint, targets: array<string>>>")
+    done = asked.join(there, "group", "left").select(
+        F.inline(_removed_in_order(F.col("requests"), F.coalesce("rows", nobody)))
     )
-    live = targeted.where(~(F.col("by_puuid") & F.col("target_id").isNull()))
-    def apply_in_order(rows: pd.DataFrame, reqs: pd.DataFrame) -> pd.DataFrame:
-        # One stored name: a targeted row goes if still present, a name takes the lowest id present.
-        present = set(rows["id"].tolist())
-        out = []
-        for req in reqs.sort_values("seq").itertuples(index=False):
-            if pd.notna(req.target_id):
-                victim = int(req.target_id) if int(req.target_id) in present else None
-            else:
-                victim = min(present) if present else None
-            present.discard(victim)
-            out.append((int(req.seq), victim, "not_tracked" if victim is None else "removed"))
-        return pd.DataFrame(out, columns=["seq", "removed_id", "status"]).astype({"removed_id": "Int64"})
-
-    rows = tracked.select("id", F.col("name").alias("group_name"))
-    applied = (
-        rows.groupBy("group_name")
-        .cogroup(live.select("seq", "target_id", "group_name").groupBy("group_name"))
-        .applyInPandas(apply_in_order, "seq long, removed_id long, status string")
+    statuses = done.select(
+        "seq", "removed_id", F.when(F.col("removed_id").isNull(), "not_tracked").otherwise("removed").alias("status")
     )
-    statuses = applied.unionByName(lost)
     removed = statuses.where(F.col("removed_id").isNotNull()).select(F.col("removed_id").alias("id"))
     return tracked.join(removed, "id", "left_anti").select(*ROSTER_COLUMNS), statuses
 

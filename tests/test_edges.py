@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from builders import match, matches_df, participant
-from matchlens.operators import filters, ingest, roster, stats
+from matchlens.operators import filters, ingest, lookups, roster, stats
 
 ROSTER = (
     "id long, puuid string, name string, tagline string, region string, account_id string, summoner_id string, "
@@ -99,6 +99,50 @@ def test_same_key_twice_keeps_lower_seq(spark):
     assert [r.seq for r in kept.collect()] == [4]
 
 
+def test_untrack_by_puuid_and_by_name_take_turns(spark):
+    rows = [(1, "P", "one"), (2, "P", "two"), (3, "Q", "two"), (4, "P", "three"), (5, "R", "four")]
+    tracked = spark.createDataFrame([(i, p, n, None, "X", None, None, None) for i, p, n in rows], ROSTER)
+    directory = spark.createDataFrame(
+        [("P", "now", None), ("gone", "left", None)], "puuid string, name string, tagline string"
+    ).selectExpr("*", "'X' AS region", "'' AS account_id", "'' AS summoner_id")
+    names = ["now", "two", "now", "two", "now", "left"]
+    requests = spark.createDataFrame(
+        [(i, "untrack", n, None, "X") for i, n in enumerate(names)], "seq long, action string, name string, tagline string, region string"
+    )
+    left, statuses = roster.untrack_players(tracked, requests, directory)
+    # A puuid tracked three times loses a row per request, and a name passes over rows that went before.
+    assert {r.seq: r.removed_id for r in statuses.collect()} == {0: 1, 1: 2, 2: 4, 3: 3, 4: None, 5: None}
+    assert [r.id for r in left.collect()] == [5]
+
+
+def test_track_and_resolve_requests(spark):
+    tracked = spark.createDataFrame([(7, "T", "t", None, "X", None, None, None)], ROSTER)
+    directory = spark.createDataFrame(
+        [("A", "ann", "1"), ("B", "bob", "1"), ("B2", "bob", "2"), ("T", "tom", "1")], "puuid string, name string, tagline string"
+    ).selectExpr("*", "'X' AS region", "'a' AS account_id", "'s' AS summoner_id")
+    names = [("bob", None), ("ann", None), ("ann", "1"), ("tom", None), ("", None), ("zed", None), ("bob", "2"), ("ann", None)]
+    asked = [(i, "track", n, t, "X") for i, (n, t) in enumerate(names)]
+    requests = spark.createDataFrame(asked, "seq long, action string, name string, tagline string, region string")
+    roster_, statuses = roster.track_players(tracked, requests, directory)
+    assert [r.status for r in statuses.orderBy("seq").collect()] == [
+        "ambiguous", "added", "already_tracked", "already_tracked", "empty", "not_found", "added", "already_tracked"
+    ]
+    assert {(r.id, r.puuid, r.name) for r in roster_.collect()} == {(7, "T", "t"), (8, "A", "ann"), (9, "B2", "bob")}
+    resolved = lookups.resolve_players(requests, directory).orderBy("seq").collect()
+    assert [(r.puuid, r.status) for r in resolved] == [
+        (None, "ambiguous"), ("A", "ok"), ("A", "shared_account"), ("T", "ok"), (None, "empty"), (None, "not_found"),
+        ("B2", "ok"), ("A", "repeated"),
+    ]
+
+
+def test_refreshed_roster_and_missing_players(spark):
+    tracked = spark.createDataFrame([(1, "A", "old", None, "Y", None, None, "5"), (2, "Z", "z", None, "Y", None, None, None)], ROSTER)
+    directory = spark.createDataFrame([("A", "new", "t", "X", "a", "s")], "puuid string, name string, tagline string, region string, account_id string, summoner_id string")
+    roster_, missing = roster.refresh_tracked(tracked, directory)
+    assert {tuple(r) for r in roster_.collect()} == {(1, "A", "new", "t", "X", "a", "s", "5"), (2, "Z", "z", None, "Y", None, None, None)}
+    assert [r.id for r in missing.collect()] == [2]
+
+
 def test_untrack_by_name_takes_lowest_id_then_next(spark):
     tracked = spark.createDataFrame(
         [(1, "P1", "same", None, "R", None, None, None), (2, "P2", "same", None, "R", None, None, None),
