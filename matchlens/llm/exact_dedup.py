@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.llm.staging import WHITE_SPACE, keep_rows, materialize, whole_text
+from matchlens.llm.staging import ROW_KEY, WHITE_SPACE, keep_rows, materialize, row_keys, whole_text
 
 
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -32,7 +32,7 @@ def _merge(runs: DataFrame, run: Column) -> DataFrame:
     return runs.groupBy("digest", "length", run.alias("run")).agg(F.min("best").alias("best"), F.sum("rows").alias("rows"))
 
 
-def merge_digest_runs(digests: DataFrame, fan_in: int = 16) -> DataFrame:
+def merge_digest_runs(digests: DataFrame, fan_in: int = 4) -> DataFrame:
     """One row per distinct text: ``digest``, ``length``, ``keep_id``, ``group_size``.
 
     The row that stays has the most original code points, then the smallest id.
@@ -54,7 +54,7 @@ def merge_digest_runs(digests: DataFrame, fan_in: int = 16) -> DataFrame:
     return merged.select("digest", "length", F.col("best.id").alias("keep_id"), F.col("rows").alias("group_size"))
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fan_in: int = 16) -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fan_in: int = 4) -> DataFrame:
     """For every row, dropped ones too, which row of its group of equal texts stays.
 
     Texts are equal when they are identical after deleting white space; a null text counts as empty, and all
@@ -73,6 +73,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row left of every group of equal texts, all columns unchanged."""
-    found = exact_duplicates(docs, id_col, text_col)
-    return keep_rows(docs, found.filter("kept"), id_col)
+    """``docs`` with one row left of every group of equal texts, all columns unchanged.
+
+    Where ids repeat or are missing, the earliest row of several equally long ones stays.
+    """
+    rows = row_keys(docs, id_col, ROW_KEY)
+    return keep_rows(rows, exact_duplicates(rows, ROW_KEY, text_col).filter("kept"), ROW_KEY).drop(ROW_KEY)

@@ -13,18 +13,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlens.llm.staging import materialize, whole_text, word_count
+from matchlens.llm.staging import ROW_KEY, materialize, row_keys, small_side, whole_text, word_count
 
 # Documents whose order is settled together, on average; one window never spans a whole source.
 BLOCK_ROWS = 4096
 
 
-def document_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``id``, ``source`` and ``size`` (words; a null text has none) of every row."""
+def document_sizes(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *more: Column
+) -> DataFrame:
+    """``id``, ``source`` and ``size`` (words; a null text has none) of every row, and ``more`` of its columns."""
     return docs.select(
         F.col(f"`{id_col}`").alias("id"),
         F.col(f"`{source_col}`").cast("string").alias("source"),
         word_count(whole_text(text_col)).alias("size"),
+        *more,
     )
 
 
@@ -78,9 +81,27 @@ def _queued(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _in_mix(finish: Column) -> Column:
-    """Whether a document is in the mix: at least half of it was sent before the close."""
-    return finish - F.col("size") / F.col("weight") / 2 <= F.col("close")
+def _mix(sizes: DataFrame, targets: DataFrame, passes: int, seed: int) -> DataFrame:
+    """The mix in its order: ``id``, ``copy``, ``finish`` and ``size`` of every document that is sent before the budget
+    is spent.
+
+    Documents are sorted by the virtual time at which half of them is sent, in ranges, and running totals go on from
+    range to range; the sequence ends where the total reaches the sum of all targets.
+    """
+    queue = _queued(sizes, targets, seed)
+    copies = queue.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(passes))))
+    finish = (F.col("served") + (F.col("copy") - 1) * F.col("source_size")) / F.col("weight")
+    copies = copies.select("id", "copy", "size", finish.alias("finish"), (finish - F.col("size") / F.col("weight") / 2).alias("half"))
+    order = ["half", "id", "copy"]
+    ranges = copies.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id())
+    # The number of a row holds its range above bit 33.
+    ranges = materialize(ranges.withColumn("range", F.shiftright("at", 33)), "mix-ranges")
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    ahead = ranges.groupBy("range").agg(F.sum("size").alias("sum")).select("range", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("ahead"))
+    so_far = F.sum("size").over(Window.partitionBy("range").orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
+    budget = targets.agg(F.coalesce(F.sum("target"), F.lit(0.0)).alias("budget")).first()["budget"]
+    total = ranges.withColumn("total", so_far).join(ahead, "range")
+    return total.where(F.col("ahead") + F.col("total") - F.col("size") / 2 <= budget).select("id", "copy", "finish", "size", "at")
 
 
 def mix_sources(
@@ -93,19 +114,16 @@ def mix_sources(
     passes: int = 2,
     seed: int = 0,
 ) -> DataFrame:
-    """The mix as a sequence: one row per document taken and pass, range-sorted by virtual finish time.
+    """The mix as a sequence: one row per document taken and pass, in the order of :func:`_mix`.
 
-    Columns ``id_col``, ``copy`` (from 1), ``finish``, ``size``.  Documents are whole; the one that a source is
-    sending at the close stays if at least half of it was sent, so a source misses its target by half a document at
-    most.  Sizes are words; documents without words are sent with their neighbours.  The order depends on ids, sizes
+    Columns ``id_col``, ``copy`` (from 1), ``finish`` (virtual time), ``size``.  Documents are whole; the one that a
+    source is sending at the close stays if at least half of it was sent, so a source misses its target by about half
+    a document.  Sizes are words; documents without words are sent with their neighbours.  The order depends on ids, sizes
     and ``seed`` alone, so reruns agree.  An empty table gives an empty mix.
     """
     sizes = materialize(document_sizes(docs, id_col, text_col, source_col), "document-sizes")
-    queue = _queued(sizes, materialize(source_targets(sizes, weights, share, passes), "source-targets"), seed)
-    copies = queue.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(passes))))
-    copies = copies.withColumn("finish", (F.col("served") + (F.col("copy") - 1) * F.col("source_size")) / F.col("weight"))
-    mix = copies.filter(_in_mix(F.col("finish"))).select(F.col("id").alias(id_col), "copy", "finish", "size")
-    return mix.repartitionByRange("finish", id_col, "copy").sortWithinPartitions("finish", id_col, "copy")
+    targets = small_side(source_targets(sizes, weights, share, passes), "source-targets")
+    return _mix(sizes, targets, passes, seed).orderBy("at").select(F.col("id").alias(id_col), "copy", "finish", "size")
 
 
 def mix_shares(
@@ -119,18 +137,21 @@ def mix_shares(
     seed: int = 0,
 ) -> DataFrame:
     """For every document, in the mix or not: ``id_col``, ``size``, ``source_size``, ``target`` (its source's) and
-    ``taken`` (the tokens the mix takes from it, repeats counted).  The rules are those of ``mix_sources``."""
-    sizes = materialize(document_sizes(docs, id_col, text_col, source_col), "document-sizes")
-    queue = _queued(sizes, materialize(source_targets(sizes, weights, share, passes), "source-targets"), seed)
-    sent = [
-        _in_mix((F.col("served") + n * F.col("source_size")) / F.col("weight")).cast("long") for n in range(passes)
-    ]
-    return queue.select(
-        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * sum(sent[1:], sent[0])).alias("taken")
+    ``taken`` (the tokens the mix takes from it, repeats counted).  The rules are those of ``mix_sources``.  Rows that
+    repeat an id are documents of their own."""
+    rows = row_keys(docs, id_col, ROW_KEY)
+    name = F.col(f"`{id_col}`").alias("name")
+    sizes = materialize(document_sizes(rows, ROW_KEY, text_col, source_col, name), "document-sizes")
+    targets = small_side(source_targets(sizes, weights, share, passes), "source-targets")
+    taken = _mix(sizes, targets, passes, seed).groupBy("id").agg(F.sum("size").alias("taken"))
+    of_source = targets.select(F.col("source").alias("of"), "source_size", "target")
+    return sizes.join(of_source, F.col("source").eqNullSafe(F.col("of"))).join(taken, "id", "left").select(
+        F.col("name").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
 
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mixed corpus itself: every document of ``docs`` as often as the mix takes it, all columns unchanged."""
-    mix = mix_sources(docs, id_col, text_col, source_col).select(F.col(f"`{id_col}`").alias("__mixed_id"))
-    return docs.join(mix, F.col(f"`{id_col}`") == F.col("__mixed_id")).select(docs["*"])
+    """The mixed corpus itself: every row of ``docs`` as often as the mix takes it, all columns unchanged."""
+    rows = row_keys(docs, id_col, ROW_KEY)
+    mix = mix_sources(rows, ROW_KEY, text_col, source_col).select(F.col(ROW_KEY))
+    return rows.join(mix, ROW_KEY).drop(ROW_KEY)

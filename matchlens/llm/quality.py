@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.llm.staging import keep_rows, materialize, whole_text
+from matchlens.llm.staging import ROW_KEY, keep_rows, materialize, row_keys, whole_text
 
 ORDER = 4
 SYMBOL_BITS = 15
@@ -253,5 +253,11 @@ def judge_quality(
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the documents that ``judge_quality`` rejects, all columns unchanged."""
-    return keep_rows(docs, judge_quality(docs, labels, id_col).filter("kept"), id_col)
+    """``docs`` without the documents that ``judge_quality`` rejects, all columns unchanged.
+
+    Rows are judged one by one, also where ids repeat or are missing; a label holds for every row with its id.
+    """
+    rows = row_keys(docs, id_col, ROW_KEY)
+    ids = rows.select(F.col(f"`{id_col}`").alias("of"), ROW_KEY)
+    labels = labels.select(F.col(f"`{id_col}`").alias("of"), "quality", "toxic").join(ids, "of")
+    return keep_rows(rows, judge_quality(rows, labels, ROW_KEY).filter("kept"), ROW_KEY).drop(ROW_KEY)

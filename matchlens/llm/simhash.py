@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.llm.components import Forest
-from matchlens.llm.staging import keep_rows, materialize, whole_text
+from matchlens.llm.staging import ROW_KEY, keep_rows, materialize, row_keys, whole_text
 from matchlens.operators.components import connected_components
 
 SLICES = 4
@@ -195,6 +195,10 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4
 ) -> DataFrame:
-    """``docs`` with only the smallest id left of every group of near-duplicates, all columns unchanged."""
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    return keep_rows(docs, found.filter(F.col(f"`{id_col}`") == F.col("component_id")), id_col)
+    """``docs`` with only the smallest id left of every group of near-duplicates, all columns unchanged.
+
+    Where ids repeat or are missing, the earliest row of a group stays.
+    """
+    rows = row_keys(docs, id_col, ROW_KEY)
+    found = near_duplicates(rows, ROW_KEY, text_col, shingle_words, max_bits)
+    return keep_rows(rows, found.filter(F.col(ROW_KEY) == F.col("component_id")), ROW_KEY).drop(ROW_KEY)

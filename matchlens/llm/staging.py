@@ -42,6 +42,8 @@ def few_rows(rows: DataFrame, weight: Column, name: str) -> DataFrame:
     return F.broadcast(rows) if total <= BROADCAST_ROWS else rows
 
 
+# Column under which operators that return the input's own rows keep their keys meanwhile.
+ROW_KEY = "__row"
 WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
 
 
