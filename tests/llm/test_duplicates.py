@@ -116,7 +116,42 @@ def test_repeated_passages(spark):
     for r in found:
         assert r.first_id == 1
         part = text[r.doc_id][r.start : r.start + r.length].split()
-        assert len(part) >= 20 and " ".join(part) in " ".join(text[1].split())
+        assert part == passage
+    assert len({r.cluster for r in found}) == 1
+
+
+def changed(passage, at, how):
+    new = {"change": ["other"], "add": [passage[at], "other"], "drop": []}[how]
+    return [*passage[:at], *new, *passage[at + 1 :]]
+
+
+def test_passages_with_one_changed_word(spark):
+    """Every copy of 50 words with one word changed, added or missing is found, to its ends or to the change."""
+    rows, shared = [], {}
+    for at in range(50):
+        for k, how in enumerate(("change", "add", "drop")):
+            number, passage = 1000 + 3 * at + k, words(5000 + 3 * at + k, 50)
+            copy = changed(passage, at, how)
+            rows.append((number, " ".join([*words(2 * number, 60), *passage, *words(2 * number + 1, 40)]), None, None))
+            rows.append((number + 5000, " ".join([*words(-number, 33), *copy, *words(number * 7, 9)]), None, None))
+            shared[number + 5000] = " ".join(copy[5:-5] if 5 < at < 45 else copy[6:44])
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).filter("removed").collect()
+    text = {r[0]: r[1] for r in rows}
+    whole = [r for r in found if shared[r.doc_id] in text[r.doc_id][r.start : r.start + r.length]]
+    assert all(r.first_id == r.doc_id - 5000 for r in found)
+    assert len({r.doc_id for r in whole}) == len(found) == 150
+
+
+def test_a_common_phrase_hides_no_passage(spark):
+    """The first document holds only a phrase of the passage that two later ones share."""
+    passage = words(3, 48)
+    starts = range(0, 38)
+    rows = [(i, " ".join([*words(100 + i, 50), *passage[i : i + 10], *words(200 + i, 50)]), None, None) for i in starts]
+    rows += [(i, " ".join([*words(i, 50), *passage, *words(i + 10, 50)]), None, None) for i in (300, 301)]
+    rows += [(None, " ".join(passage), None, None), (301, " ".join(passage), None, None)]
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.removed, r.first_id) for r in found) == [(0, True, 300), (300, False, 300), (301, True, 300), (301, True, 300)]
+    assert {r.length for r in found} == {len(" ".join(passage))}
 
 
 def test_fingerprints_add_up_by_paragraph(spark):
