@@ -42,8 +42,9 @@ def fingerprint_documents(docs: DataFrame, keys: list[str], text_col: str = "tex
     first = F.coalesce(F.col("__at"), F.lit(0)) == 0
     low = (1 << MODULUS_BITS) - 1
     # The sums stay far below 2^63: a text has less than 2^31 characters.
+    # The number comes first and so seeds the hash of the digest: digests that collide in one component differ in others.
     exact = [
-        F.sum(F.when(first, F.xxhash64("__digest", F.lit(i)).bitwiseAND(low)).otherwise(0)).alias(f"__e{i}") for i in range(EXACT)
+        F.sum(F.when(first, F.xxhash64(F.lit(i), "__digest").bitwiseAND(low)).otherwise(0)).alias(f"__e{i}") for i in range(EXACT)
     ]
     # Two counters share one sum, 32 bits apart.
     pair = (1 << MODULUS_BITS) + 1
