@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from matchlens.operators.migrate import validate_schema
 from matchlens.plans import migration
 
 
@@ -81,3 +82,19 @@ def test_reports_beside_the_store(spark, imported):
     found = {(r.field, r.problem, r.found, r.expected) for r in read("violations").where("seq = 1").collect()}
     assert ("kills", "type", "float", "int") in found and ("extra", "missing", None, "str") in found
     assert ("turretKills", "extra", "int", None) in found
+
+
+def joins_by_field(table, capsys):
+    """The joins for which all values of a field, or all objects of a level, are brought together."""
+    capsys.readouterr()
+    table.explain()
+    return [line for line in capsys.readouterr().out.splitlines() if "Join [level" in line and "Broadcast" not in line]
+
+
+def test_validation_leaves_documents_where_they_are(spark, capsys):
+    docs = spark.sql("select id seq, map('a', 1::variant, 'b', 'x'::variant) m from range(3)")
+    expected = spark.createDataFrame([("match", "a", "str", False), ("match", "c", "int", False)], "level string, field string, type string, nullable boolean")
+    found = validate_schema(docs, expected, spark.createDataFrame([], "level string, field string, kind string"))
+    assert joins_by_field(found, capsys) == []
+    problems = {("a", "type", "int", "str"), ("b", "extra", "str", None), ("c", "missing", None, "int")}
+    assert {(r.seq, r.field, r.problem, r.found, r.expected) for r in found.collect()} == {(i, *p) for i in range(3) for p in problems}
