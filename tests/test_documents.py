@@ -4,8 +4,10 @@ import json
 
 import pytest
 
+from matchlens.operators.documents import import_documents
 from matchlens.operators.migrate import validate_schema
 from matchlens.plans import migration
+from matchlens.tables import read_table
 
 
 def stored(id_, bots=(False,), **fields):
@@ -98,3 +100,8 @@ def test_validation_leaves_documents_where_they_are(spark, capsys):
     assert joins_by_field(found, capsys) == []
     problems = {("a", "type", "int", "str"), ("b", "extra", "str", None), ("c", "missing", None, "int")}
     assert {(r.seq, r.field, r.problem, r.found, r.expected) for r in found.collect()} == {(i, *p) for i in range(3) for p in problems}
+
+
+def test_full_import_validates_documents_where_they_are(spark, imported, capsys):
+    tables = (read_table(spark, imported[0], name) for name in ("store_docs", "legacy_docs", "platforms", "champions"))
+    assert joins_by_field(import_documents(*tables).violations, capsys) == []
