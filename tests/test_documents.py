@@ -7,6 +7,7 @@ import pytest
 from matchlens.operators.documents import import_documents
 from matchlens.operators.migrate import validate_schema
 from matchlens.plans import migration
+from matchlens.sources.matches import MATCHES
 from matchlens.tables import read_table
 
 
@@ -105,3 +106,10 @@ def test_validation_leaves_documents_where_they_are(spark, capsys):
 def test_full_import_validates_documents_where_they_are(spark, imported, capsys):
     tables = (read_table(spark, imported[0], name) for name in ("store_docs", "legacy_docs", "platforms", "champions"))
     assert joins_by_field(import_documents(*tables).violations, capsys) == []
+
+
+def test_import_report_validates_documents_where_they_are(spark, imported, capsys):
+    spark.createDataFrame([], MATCHES).write.parquet(f"{imported[0]}/matches.parquet")
+    report = migration.import_legacy(spark, imported[0])
+    assert joins_by_field(report, capsys) == []
+    assert {r.outcome: r.documents for r in report.collect()} == {"unparsable": 2, "garbage:zero_id": 1, "garbage:champion_id": 1, "inserted": 3, "duplicate": 1}
