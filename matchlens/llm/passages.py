@@ -3,9 +3,12 @@
 Shared text often stands in the middle of other text, so paragraphs are not taken from the layout: every run of
 ``PARAGRAPH_WORDS`` words is one.  A paragraph's MinHash is the least hash of its runs of ``SEED_WORDS`` words.
 Neighbouring paragraphs mostly have it in common, so it is kept once, with its place, and called a seed.  Of a passage
-of 50 words with one word changed, added or missing, one side still holds a whole paragraph, so both copies have a seed
-in common.  From there the copies are compared word by word to both ends of the passage, and their similarity is that of
-the whole passage.  Connected components of the seeds say which passages belong together.
+of 45 words with one word changed, added or missing, one side still holds a whole paragraph if both copies meet the
+similarity, so they have a seed in common.  From there the copies are compared word by word to both ends of the passage,
+and their similarity is that of the whole passage.  Connected components of the seeds say which passages belong together.
+
+Most copies of a seed are like the first one, which links them all.  Those that are not are compared with every other copy
+that has the next words on one side in common, so two later copies find each other whatever the first one looks like.
 """
 
 from __future__ import annotations
@@ -21,15 +24,17 @@ from matchlens.llm.staging import few_rows, materialize, row_keys, small_side, w
 from matchlens.operators.components import connected_components
 
 SHINGLE_WORDS = 5
-PARAGRAPH_WORDS = 25
+PARAGRAPH_WORDS = 23
 SEED_WORDS = 10
 # A passage of 50 words with a change near its end is alike in this many.
 PASSAGE_WORDS = 45
 # Words compared on each side of a seed: to the end of a passage of 50 words, wherever its seed and its change are.
 REACH = 40
-NEXT_WORDS = 7  # words beside a seed that tell apart the passages which hold it
+NEXT_WORDS = 7  # of a paragraph's words beside its seed, one side has as many
 GROUP_BYTES = 1 << 17  # texts hashed together
 BLOCK_ROWS = 8192  # copies compared by one task with the same first copy, and rows sent to Spark at once
+PAIR_ROWS = 1024  # copies of one key of which all pairs are compared at once
+MOST_PAIRS = 1 << 22  # pairs listed before those that were listed twice are dropped
 APART = 65535  # stands for a word that is missing, or so long that it ends a passage
 NO_ID = (1 << 63) - 1  # rows without an id count as one document, after all others
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -221,10 +226,11 @@ def compare_copies(ours: np.ndarray, first: np.ndarray, similarity: float) -> tu
 def _against_first(rows: DataFrame, similarity: float) -> DataFrame:
     """Compares the rows of each ``key`` with the first copy, which is in the document ``least``.
 
-    Returns the passages (both copies) and, with ``around``, the rows that have none in common with the first copy.  A
-    key with many rows is dealt out in ``parts``, and the first copy goes to each.
+    Returns the passages (both copies) and, with ``key`` and ``around``, the rows that have none in common with the first
+    copy (``alone``) and those that one of these may still be like.  A key with many rows is dealt out in ``parts``, and
+    the first copy goes to each.
     """
-    columns = ["row", "who", "removed", "start", "end", "first", "digest", "around"]
+    columns = ["row", "who", "removed", "start", "end", "first", "digest", "key", "alone", "around"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -232,16 +238,26 @@ def _against_first(rows: DataFrame, similarity: float) -> DataFrame:
             table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
             if not len(table):
                 continue
-            value = {c: table[c].to_numpy() for c in ("key", "part", "row", "who", "start", "end", "digest")}
+            value = {c: table[c].to_numpy() for c in ("key", "part", "parts", "row", "who", "start", "end", "digest")}
             around = np.frombuffer(b"".join(table["around"].to_pylist()), "<u2").reshape(len(table), -1)
             opens = np.ones(len(table), bool)
             opens[1:] = (value["key"][1:] != value["key"][:-1]) | (value["part"][1:] != value["part"][:-1])
             lead = np.maximum.accumulate(np.where(opens, np.arange(len(table)), 0))
             held = table.slice(int(lead[-1]), 1).to_batches()[0]
-            ours = np.flatnonzero(value["who"] != value["who"][lead])
-            lead = lead[ours]
+            elsewhere = value["who"] != value["who"][lead]
+            ours = np.flatnonzero(elsewhere)
+            # What looks just like the first copy can't be like a row that the first copy is not like.
+            other = (around != around[lead]).any(axis=1) & (elsewhere | (value["part"] == 0))
+            # The rest of these keys is compared elsewhere, and may hold rows that are alone.
+            unsettled = value["parts"] > 1
+            unsettled[lead[[0, -1]]] = True
+            leads, lead = lead, lead[ours]
             reach, near = compare_copies(around[ours], around[lead], similarity)
             apart = ours[~near]
+            unsettled[lead[~near]] = True
+            other[apart] = False
+            apart = np.concatenate([apart, np.flatnonzero(other & unsettled[leads])])
+            alone = np.arange(len(apart)) < np.count_nonzero(~near)
             ours, lead, reach = ours[near], lead[near], reach[:, near]
             copies = np.stack([value[c][ours] for c in ("row", "who", "start", "end", "digest")])
             firsts = np.stack([value[c][lead] for c in ("row", "who", "start", "end", "digest")])
@@ -253,22 +269,121 @@ def _against_first(rows: DataFrame, similarity: float) -> DataFrame:
             row, who, start, end, digest = np.hstack([copies, firsts, left])
             removed = np.arange(len(row)) < len(ours)
             first = np.concatenate([earliest, firsts[1], left[1]])
-            spare = pa.concat_arrays([pa.nulls(len(row) - len(apart), pa.binary()), table["around"].combine_chunks().take(pa.array(apart))])
-            arrays = [row, who, removed, start.astype(np.int32), end.astype(np.int32), first, digest]
+            settled = len(row) - len(apart)
+            key, alone = np.pad(value["key"][apart], (settled, 0)), np.pad(alone, (settled, 0))
+            spare = pa.concat_arrays([pa.nulls(settled, pa.binary()), _binary(around[apart])])
+            arrays = [row, who, removed, start.astype(np.int32), end.astype(np.int32), first, digest, key, alone]
             yield pa.RecordBatch.from_arrays([*map(pa.array, arrays), spare], names=columns)
 
     leads = F.col("who") == F.col("least")
     everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
     part = F.when(leads, everywhere).otherwise(F.array(F.pmod(F.xxhash64("row", "start"), F.col("parts")).cast("int")))
-    dealt = rows.select("key", F.explode(part).alias("part"), (~leads).alias("later"), "row", "who", "start", "end", "digest", "around")
+    dealt = rows.select("key", F.explode(part).alias("part"), (~leads).alias("later"), "parts", "row", "who", "start", "end", "digest", "around")
     dealt = dealt.repartition("key", "part").sortWithinPartitions("key", "part", "later", "row", "start").drop("later")
-    return dealt.mapInArrow(compare, f"{SPAN}, digest long, around binary")
+    return dealt.mapInArrow(compare, f"{SPAN}, digest long, key long, alone boolean, around binary")
+
 
+def likely_pairs(around: np.ndarray, group: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of copies in each ``group`` (of one seed, side by side) that can be alike.
+
+    Alike copies have so many five-word shingles in common that one of these is among the rarest of either copy, even if
+    all the others come last.  Copies with only a phrase in common mostly share none of their rarest.
+    """
+    count = len(around)
+    seed = np.tile(np.arange(SEED_WORDS, dtype=np.uint64), (count, 1))
+    words = np.hstack([around[:, REACH - 1 :: -1], seed, around[:, REACH : 2 * REACH]])
+    known = np.hstack([around[:, 3 * REACH - 1 : 2 * REACH - 1 : -1], np.zeros_like(seed), around[:, 3 * REACH :]]) < APART
+    many = words.shape[1] - SHINGLE_WORDS + 1
+    whole = np.logical_and.reduce([known[:, i : many + i] for i in range(SHINGLE_WORDS)])
+    shingles = sum(words[:, i : many + i] * power for i, power in enumerate(_powers(BASE, SHINGLE_WORDS + 1)[1:]))
+    _, name, often = np.unique(_mixed(shingles + _mixed(group.astype(np.uint64) + np.uint64(1))[:, None])[whole], return_inverse=True, return_counts=True)
+    # Shingles are numbered from the rarest on; a missing one comes last.
+    order = np.empty(len(often), np.int64)
+    order[np.argsort(often, kind="stable")] = np.arange(len(often))
+    ranks = np.full(whole.shape, len(often))
+    ranks[whole] = order[name]
+    ranks.sort(axis=1)
+    least = int(np.ceil(2 * (PASSAGE_WORDS - SHINGLE_WORDS + 1) * similarity / (1 + similarity) - 1e-6))
+    rare = np.arange(many) <= whole.sum(axis=1)[:, None] - least
+    rare[:, 1:] &= ranks[:, 1:] != ranks[:, :-1]
+    holders = np.bincount(ranks[rare], minlength=len(often) + 1)
+    rare &= holders[ranks] > 1
+    row, rank = np.nonzero(rare)[0], ranks[rare]
+    row = row[np.argsort(rank, kind="stable")]
+    ends = np.cumsum(holders[holders > 1])
+    pairs, waiting = [np.zeros(0, np.int64)], 0
+    for low, high in zip([0, *ends[:-1]], ends, strict=False):
+        one, two = np.triu_indices(high - low, 1)
+        pairs.append(row[low + one] * count + row[low + two])
+        waiting += len(one)
+        if waiting > MOST_PAIRS:
+            pairs, waiting = [np.unique(np.concatenate(pairs))], 0
+    return np.divmod(np.unique(np.concatenate(pairs)), max(count, 1))
+
+
+def _every_pair(rows: DataFrame, similarity: float) -> DataFrame:
+    """Compares the rows of each ``key`` that are ``alone`` with all others, and returns the passages (both copies).
+
+    The rows of a key are dealt out in ``parts``, and one task at a time sees two of these, so a phrase that very many
+    documents hold takes time, but no more memory.
+    """
 
-def _shared_keys(rows: DataFrame) -> DataFrame:
-    """The keys that stand in several documents, with the first of these and the number of parts to deal them out in."""
-    found = rows.groupBy("key").agg(F.min("who").alias("least"), F.max("who").alias("most"), F.count("*").alias("rows"))
-    return found.filter("least != most").select("key", "least", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("parts"))
+    def compare(cell: pa.Table) -> pa.RecordBatch:
+        value = {c: cell[c].to_numpy() for c in ("key", "low", "high", "own", "alone", "row", "who", "start", "end", "digest")}
+        around = np.frombuffer(b"".join(cell["around"].to_pylist()), "<u2").reshape(len(cell), -1)
+        opens = np.any([np.diff(value[c], prepend=value[c][:1]) != 0 for c in ("key", "low", "high")], axis=0)
+        one, two = likely_pairs(around, np.cumsum(opens), similarity)
+        needed = (value["who"][one] != value["who"][two]) & (value["alone"][one] | value["alone"][two])
+        needed &= (value["own"][one] != value["own"][two]) | (value["low"][one] == value["high"][one])
+        one, two = one[needed], two[needed]
+        later = np.where(value["who"][one] > value["who"][two], one, two)
+        earlier = one + two - later
+        # Every copy is reported once as a later and once as an earlier one, as far as it is like any other.
+        start, end = np.tile(value["start"], (2, 1)), np.tile(value["end"], (2, 1))
+        first, found = np.tile(value["who"], (2, 1)), np.zeros((2, len(cell)), bool)
+        for at in range(0, len(later), BLOCK_ROWS):
+            a, b = later[at : at + BLOCK_ROWS], earlier[at : at + BLOCK_ROWS]
+            reach, near = compare_copies(around[a], around[b], similarity)
+            a, b, reach = a[near], b[near], reach[:, near]
+            for i, copy, before, after in ((0, a, reach[0], reach[1]), (1, b, reach[2], reach[3])):
+                found[i, copy] = True
+                np.minimum.at(start[i], copy, (value["start"][copy] - before).astype(np.int32))
+                np.maximum.at(end[i], copy, (value["end"][copy] + after).astype(np.int32))
+            np.minimum.at(first[0], a, value["who"][b])
+        kind, copy = np.nonzero(found)
+        arrays = [value["row"][copy], value["who"][copy], kind == 0, start[found], end[found], first[found], value["digest"][copy]]
+        return pa.RecordBatch.from_arrays([*map(pa.array, arrays)], names=["row", "who", "removed", "start", "end", "first", "digest"])
+
+    def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            table = pa.Table.from_batches([*held, batch]).combine_chunks()
+            last = np.all([table[c].to_numpy() == table[c][-1].as_py() for c in ("key", "low", "high")], axis=0)
+            ready = int(np.argmax(last))
+            if ready:
+                yield compare(table.slice(0, ready))
+            held = table.slice(ready).to_batches()
+        if held:
+            yield compare(pa.Table.from_batches(held))
+
+    own = F.pmod(F.xxhash64("row", "start"), F.col("parts")).cast("int").alias("own")
+    columns = ["key", "own", "alone", "row", "who", "start", "end", "digest", "around"]
+    dealt = rows.withColumn("own", own).select(*columns, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    dealt = dealt.select(F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), *columns)
+    dealt = dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    return dealt.mapInArrow(whole_cells, f"{SPAN}, digest long")
+
+
+def _shared_keys(rows: DataFrame, part_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The keys that stand in several documents, with the first of these and the number of parts to deal them out in.
+
+    Of rows that were compared before, only keys with one that is still ``alone``.
+    """
+    wanted = F.bool_or("alone") if "alone" in rows.columns else F.lit(True)
+    found = rows.groupBy("key").agg(F.min("who").alias("least"), F.max("who").alias("most"), F.count("*").alias("rows"), wanted.alias("wanted"))
+    return found.filter("least != most AND wanted").select("key", "least", F.ceil(F.col("rows") / part_rows).cast("int").alias("parts"))
 
 
 def passage_copies(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
@@ -286,10 +401,16 @@ def passage_copies(docs: DataFrame, id_col: str, text_col: str, similarity: floa
     found = materialize(_against_first(around.withColumn("key", F.col("digest")), similarity), "compared-copies")
     # The first copy of a common phrase may go on differently from others that agree with each other.  Those have the
     # next words on one side in common too.
-    sides = [F.xxhash64("digest", F.lit(i), F.substring("around", 1 + 2 * REACH * i, 2 * NEXT_WORDS)) for i in (0, 1)]
-    left = found.filter("around IS NOT NULL").withColumn("key", F.explode(F.array(*sides)))
-    again = _against_first(left.join(_shared_keys(left), "key"), similarity)
-    return found.filter("around IS NULL").drop("around").unionByName(again.filter("around IS NULL").drop("around"))
+    sides = []
+    for i in (0, 1):
+        inside = F.substring("around", 1 + 2 * (REACH * (2 + i) + NEXT_WORDS - 1), 2) != F.lit(APART.to_bytes(2, "little"))
+        sides.append(F.when(inside, F.xxhash64("digest", F.lit(i), F.substring("around", 1 + 2 * REACH * i, 2 * NEXT_WORDS))))
+    left = found.filter("around IS NOT NULL").withColumn("key", F.explode(F.array_compact(F.array(*sides))))
+    again = materialize(_against_first(left.join(_shared_keys(left), "key"), similarity), "copies-compared-again")
+    left = again.filter("around IS NOT NULL")
+    rest = _every_pair(left.join(_shared_keys(left, PAIR_ROWS), "key"), similarity)
+    compared = found.unionByName(again).filter("around IS NULL").drop("key", "alone", "around")
+    return compared.unionByName(rest)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:

@@ -154,6 +154,17 @@ def test_a_common_phrase_hides_no_passage(spark):
     assert {r.length for r in found} == {len(" ".join(passage))}
 
 
+@pytest.mark.parametrize("others", [0, 60])
+def test_later_copies_find_each_other(spark, others):
+    """All documents share 36 words, and two later ones the whole passage, with a changed word; the first are like neither."""
+    passage = words(3, 50)
+    texts = [(i, [*words(100 + i, 50), *passage[2:38], *words(400 + i, 50)]) for i in range(3 + others)]
+    texts += [(800, [*words(800, 50), *passage, *words(801, 50)]), (801, [*words(802, 50), *changed(passage, 38, "change"), *words(803, 50)])]
+    found = repeated_passages(spark.createDataFrame([(i, " ".join(t), None, None) for i, t in texts], SCHEMA)).collect()
+    assert sorted((r.doc_id, r.removed, r.first_id) for r in found) == [(800, False, 800), (801, True, 800)]
+    assert len({r.cluster for r in found}) == 1
+
+
 def test_fingerprints_add_up_by_paragraph(spark):
     rows = [(1, "a b c d\ne f g"), (2, "e f g\na b c d"), (3, "a b c d"), (4, "e f g"), (5, None), (6, ""), (7, "a b c d\ne f g\ne f g")]
     prints = fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"])
