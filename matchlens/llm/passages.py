@@ -33,8 +33,9 @@ REACH = 40
 NEXT_WORDS = 7  # of a paragraph's words beside its seed, one side has as many
 GROUP_BYTES = 1 << 17  # texts hashed together
 BLOCK_ROWS = 8192  # copies compared by one task with the same first copy, and rows sent to Spark at once
+WORD_ROWS = 2048  # pairs compared word by word at once
 PAIR_ROWS = 1024  # copies of one key of which all pairs are compared at once
-MOST_PAIRS = 1 << 22  # pairs listed before those that were listed twice are dropped
+MOST_PAIRS = 1 << 18  # pairs judged at once
 APART = 65535  # stands for a word that is missing, or so long that it ends a passage
 NO_ID = (1 << 63) - 1  # rows without an id count as one document, after all others
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -200,15 +201,10 @@ def _alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.stack([until, more, np.where(more > 0, more + (way != 2), 0), np.where(more > 0, more + (way != 1), 0)])
 
 
-def compare_copies(ours: np.ndarray, first: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """By how many code points a passage reaches over its seed, before and after it, in our copy and in the first one.
-
-    The second result says which pairs have a passage long enough in common, with a Jaccard similarity of at least
-    ``similarity`` between their sets of five-word shingles.
-    """
-    ours, first = (x.reshape(-1, 4, REACH).astype(np.int64) for x in (ours, first))
-    sides = [_alike((ours[:, i], ours[:, i + 2]), (first[:, i], first[:, i + 2])) for i in (0, 1)]
-    best, reach = np.zeros(len(ours), np.int64), np.zeros((4, len(ours)), np.int64)
+def _longest(sides: list[np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """By how many words the longest similar passage reaches over a seed, before and after it, in either copy, and whether
+    there is one; ``sides`` are as :func:`_alike` returns them."""
+    best, reach = np.zeros(len(sides[0][0]), np.int64), np.zeros((4, len(sides[0][0])), np.int64)
     for beyond in ((0, 0), (0, 1), (1, 0), (1, 1)):
         taken = np.stack([side[0] + on * side[k] for k in (2, 3) for side, on in zip(sides, beyond, strict=True)])
         sizes = SEED_WORDS + taken[0] + taken[1], SEED_WORDS + taken[2] + taken[3]
@@ -218,9 +214,20 @@ def compare_copies(ours: np.ndarray, first: np.ndarray, similarity: float) -> tu
         fits = shared >= similarity * (sizes[0] + sizes[1] - 2 * lost - shared)
         fits &= (np.minimum(*sizes) >= PASSAGE_WORDS) & (sizes[0] > best)
         best, reach = np.where(fits, sizes[0], best), np.where(fits, taken, reach)
+    return reach, best > 0
+
+
+def compare_copies(ours: np.ndarray, first: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """By how many code points a passage reaches over its seed, before and after it, in our copy and in the first one.
+
+    The second result says which pairs have a passage long enough in common, with a Jaccard similarity of at least
+    ``similarity`` between their sets of five-word shingles.
+    """
+    ours, first = (x.reshape(-1, 4, REACH).astype(np.int64) for x in (ours, first))
+    reach, near = _longest([_alike((ours[:, i], ours[:, i + 2]), (first[:, i], first[:, i + 2])) for i in (0, 1)], similarity)
     further = [np.pad(np.cumsum(x[:, i], axis=1), ((0, 0), (1, 0))) for x in (ours, first) for i in (2, 3)]
     rows = np.arange(len(ours))
-    return np.stack([f[rows, r] for f, r in zip(further, reach, strict=True)]), best > 0
+    return np.stack([f[rows, r] for f, r in zip(further, reach, strict=True)]), near
 
 
 def _against_first(rows: DataFrame, similarity: float) -> DataFrame:
@@ -252,7 +259,8 @@ def _against_first(rows: DataFrame, similarity: float) -> DataFrame:
             unsettled = value["parts"] > 1
             unsettled[lead[[0, -1]]] = True
             leads, lead = lead, lead[ours]
-            reach, near = compare_copies(around[ours], around[lead], similarity)
+            some = [slice(at, at + WORD_ROWS) for at in range(0, max(len(ours), 1), WORD_ROWS)]
+            reach, near = map(np.hstack, zip(*(compare_copies(around[ours[x]], around[lead[x]], similarity) for x in some), strict=True))
             apart = ours[~near]
             unsettled[lead[~near]] = True
             other[apart] = False
@@ -283,42 +291,77 @@ def _against_first(rows: DataFrame, similarity: float) -> DataFrame:
     return dealt.mapInArrow(compare, f"{SPAN}, digest long, key long, alone boolean, around binary")
 
 
-def likely_pairs(around: np.ndarray, group: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of copies in each ``group`` (of one seed, side by side) that can be alike.
+def pairs_within(group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows that stand in the same ``group`` (side by side), about ``MOST_PAIRS`` at a time."""
+    rows = np.arange(len(group))
+    before = rows - np.searchsorted(group, group)
+    ends = np.cumsum(before)
+    for some in np.split(rows, np.flatnonzero(np.diff(ends // MOST_PAIRS)) + 1):
+        two = np.repeat(some, before[some])
+        yield two - 1 - np.arange(len(two)) + np.repeat(ends[some] - before[some] - ends[some[0]] + before[some[0]], before[some]), two
+
 
-    Alike copies have so many five-word shingles in common that one of these is among the rarest of either copy, even if
-    all the others come last.  Copies with only a phrase in common mostly share none of their rarest.
+class Continuations:
+    """What stands around copies of one seed, hashed so that any two of them are compared by a few numbers.
+
+    Gives the same results as :func:`compare_copies`, which is faster where each copy is compared once.
     """
-    count = len(around)
-    seed = np.tile(np.arange(SEED_WORDS, dtype=np.uint64), (count, 1))
-    words = np.hstack([around[:, REACH - 1 :: -1], seed, around[:, REACH : 2 * REACH]])
-    known = np.hstack([around[:, 3 * REACH - 1 : 2 * REACH - 1 : -1], np.zeros_like(seed), around[:, 3 * REACH :]]) < APART
-    many = words.shape[1] - SHINGLE_WORDS + 1
-    whole = np.logical_and.reduce([known[:, i : many + i] for i in range(SHINGLE_WORDS)])
-    shingles = sum(words[:, i : many + i] * power for i, power in enumerate(_powers(BASE, SHINGLE_WORDS + 1)[1:]))
-    _, name, often = np.unique(_mixed(shingles + _mixed(group.astype(np.uint64) + np.uint64(1))[:, None])[whole], return_inverse=True, return_counts=True)
-    # Shingles are numbered from the rarest on; a missing one comes last.
-    order = np.empty(len(often), np.int64)
-    order[np.argsort(often, kind="stable")] = np.arange(len(often))
-    ranks = np.full(whole.shape, len(often))
-    ranks[whole] = order[name]
-    ranks.sort(axis=1)
-    least = int(np.ceil(2 * (PASSAGE_WORDS - SHINGLE_WORDS + 1) * similarity / (1 + similarity) - 1e-6))
-    rare = np.arange(many) <= whole.sum(axis=1)[:, None] - least
-    rare[:, 1:] &= ranks[:, 1:] != ranks[:, :-1]
-    holders = np.bincount(ranks[rare], minlength=len(often) + 1)
-    rare &= holders[ranks] > 1
-    row, rank = np.nonzero(rare)[0], ranks[rare]
-    row = row[np.argsort(rank, kind="stable")]
-    ends = np.cumsum(holders[holders > 1])
-    pairs, waiting = [np.zeros(0, np.int64)], 0
-    for low, high in zip([0, *ends[:-1]], ends, strict=False):
-        one, two = np.triu_indices(high - low, 1)
-        pairs.append(row[low + one] * count + row[low + two])
-        waiting += len(one)
-        if waiting > MOST_PAIRS:
-            pairs, waiting = [np.unique(np.concatenate(pairs))], 0
-    return np.divmod(np.unique(np.concatenate(pairs)), max(count, 1))
+
+    PLACES = REACH + 2  # a word may be missing behind the last one
+
+    def __init__(self, around: np.ndarray):
+        self.runs, self.further = [], []
+        # What is missing is unlike anything in other copies.
+        own = _mixed(np.arange(1 << 16, len(around) + (1 << 16), dtype=np.uint64))[:, None]
+        for i in (0, REACH):
+            words, further = around[:, i : i + REACH], around[:, i + 2 * REACH : i + 3 * REACH]
+            run = np.tile(own, (1, self.PLACES))
+            known = np.logical_and.accumulate(further < APART, axis=1)
+            run[:, :REACH] = np.where(known, _mixed(words + np.uint64(1)), own)
+            runs, size = [run.ravel()], 1
+            while 2 * size <= REACH:
+                longer = np.tile(own, (1, self.PLACES))
+                many = REACH - 2 * size + 1
+                longer[:, :many] = _mixed(run[:, :many] * BASE + run[:, size : size + many])
+                run, size = longer, 2 * size
+                runs.append(run.ravel())
+            self.runs.append(runs)
+            self.further.append(np.pad(np.cumsum(further, axis=1, dtype=np.int64), ((0, 0), (1, 0))))
+
+    @staticmethod
+    def _in_common(runs: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many words are equal from the places ``a`` and ``b`` on."""
+        start = a
+        for power in reversed(range(len(runs))):
+            same = (runs[power][a] == runs[power][b]).astype(np.int64) << power
+            a, b = a + same, b + same
+        return a - start
+
+    def compare(self, one: np.ndarray, two: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of copies that are alike, as their places in ``one``, and how many code points their passages reach over
+        the seed, before and after it, in the first and in the second copy."""
+        untils, most = [], np.full(len(one), SEED_WORDS)
+        for runs in self.runs:
+            a, b = one * self.PLACES, two * self.PLACES
+            until = self._in_common(runs, a, b)
+            a, b, four = a + until, b + until, runs[2]
+            # Most passages end here, and most pairs are too short then.
+            more = (four[a + 1] == four[b + 1]) | (four[a + 1] == four[b]) | (four[a] == four[b + 1])
+            most += np.where(more, REACH, until)
+            untils.append(until)
+        likely = np.flatnonzero(most >= PASSAGE_WORDS)
+        one, two, sides = one[likely], two[likely], []
+        for runs, until in zip(self.runs, untils, strict=True):
+            until = until[likely]
+            a, b = one * self.PLACES + until, two * self.PLACES + until
+            ways = np.stack([self._in_common(runs, a + x, b + y) for x, y in ((1, 1), (1, 0), (0, 1))])
+            way, more = ways.argmax(axis=0), ways.max(axis=0)
+            more = np.where(more >= SHINGLE_WORDS, more, 0)
+            sides.append(np.stack([until, more, np.where(more > 0, more + (way != 2), 0), np.where(more > 0, more + (way != 1), 0)]))
+        reach, near = _longest(sides, similarity)
+        one, two, reach = one[near], two[near], reach[:, near]
+        points = [self.further[i % 2][copy, reach[i]] for i, copy in enumerate((one, one, two, two))]
+        return likely[near], np.stack(points)
 
 
 def _every_pair(rows: DataFrame, similarity: float) -> DataFrame:
@@ -332,23 +375,22 @@ def _every_pair(rows: DataFrame, similarity: float) -> DataFrame:
         value = {c: cell[c].to_numpy() for c in ("key", "low", "high", "own", "alone", "row", "who", "start", "end", "digest")}
         around = np.frombuffer(b"".join(cell["around"].to_pylist()), "<u2").reshape(len(cell), -1)
         opens = np.any([np.diff(value[c], prepend=value[c][:1]) != 0 for c in ("key", "low", "high")], axis=0)
-        one, two = likely_pairs(around, np.cumsum(opens), similarity)
-        needed = (value["who"][one] != value["who"][two]) & (value["alone"][one] | value["alone"][two])
-        needed &= (value["own"][one] != value["own"][two]) | (value["low"][one] == value["high"][one])
-        one, two = one[needed], two[needed]
-        later = np.where(value["who"][one] > value["who"][two], one, two)
-        earlier = one + two - later
+        group, texts = np.cumsum(opens), Continuations(around)
         # Every copy is reported once as a later and once as an earlier one, as far as it is like any other.
         start, end = np.tile(value["start"], (2, 1)), np.tile(value["end"], (2, 1))
         first, found = np.tile(value["who"], (2, 1)), np.zeros((2, len(cell)), bool)
-        for at in range(0, len(later), BLOCK_ROWS):
-            a, b = later[at : at + BLOCK_ROWS], earlier[at : at + BLOCK_ROWS]
-            reach, near = compare_copies(around[a], around[b], similarity)
-            a, b, reach = a[near], b[near], reach[:, near]
-            for i, copy, before, after in ((0, a, reach[0], reach[1]), (1, b, reach[2], reach[3])):
+        for one, two in pairs_within(group):
+            needed = (value["who"][one] != value["who"][two]) & (value["alone"][one] | value["alone"][two])
+            needed &= (value["own"][one] != value["own"][two]) | (value["low"][one] == value["high"][one])
+            one, two = one[needed], two[needed]
+            later = np.where(value["who"][one] > value["who"][two], one, two)
+            earlier = one + two - later
+            near, reach = texts.compare(later, earlier, similarity)
+            a, b = later[near], earlier[near]
+            for i, copy in enumerate((a, b)):
                 found[i, copy] = True
-                np.minimum.at(start[i], copy, (value["start"][copy] - before).astype(np.int32))
-                np.maximum.at(end[i], copy, (value["end"][copy] + after).astype(np.int32))
+                np.minimum.at(start[i], copy, (value["start"][copy] - reach[2 * i]).astype(np.int32))
+                np.maximum.at(end[i], copy, (value["end"][copy] + reach[2 * i + 1]).astype(np.int32))
             np.minimum.at(first[0], a, value["who"][b])
         kind, copy = np.nonzero(found)
         arrays = [value["row"][copy], value["who"][copy], kind == 0, start[found], end[found], first[found], value["digest"][copy]]
@@ -372,7 +414,9 @@ def _every_pair(rows: DataFrame, similarity: float) -> DataFrame:
     columns = ["key", "own", "alone", "row", "who", "start", "end", "digest", "around"]
     dealt = rows.withColumn("own", own).select(*columns, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     dealt = dealt.select(F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), *columns)
-    dealt = dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    # These rows are few but take long, so they are dealt to all tasks, however small they are.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = dealt.repartition(tasks, "key", "low", "high").sortWithinPartitions("key", "low", "high")
     return dealt.mapInArrow(whole_cells, f"{SPAN}, digest long")
 
 

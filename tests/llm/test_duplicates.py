@@ -3,12 +3,13 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 import xxhash
 
 from matchlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, merge_digest_runs, text_digests
 from matchlens.llm.fingerprints import add_fingerprints, fingerprint_documents, likeness, subtract_fingerprints
-from matchlens.llm.passages import repeated_passages
+from matchlens.llm.passages import APART, REACH, Continuations, compare_copies, pairs_within, repeated_passages
 from matchlens.llm.simhash import drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string, id string, digest string"
@@ -165,6 +166,34 @@ def test_later_copies_find_each_other(spark, others):
     assert len({r.cluster for r in found}) == 1
 
 
+def test_pairs_are_compared_by_hashes_as_word_by_word():
+    """Runs of few different words, as in tables and lists, with changed, added and missing ones, and ends of texts."""
+    made = np.random.default_rng(5)
+    runs = [np.repeat(made.integers(1, 4, 90), made.integers(1, 30, 90)) for _ in range(12)]
+    around = np.empty((300, 4 * REACH), "<u2")
+    for row in around:
+        sides = [runs[made.integers(12)][: 2 * REACH].copy() for _ in range(2)]
+        for side in sides:
+            side[made.integers(REACH)] = made.integers(1, 6)
+        sides = [np.delete(side, made.integers(REACH)) if made.random() < 0.5 else side for side in sides]
+        further = np.where(made.random(2 * REACH) < 0.01, APART, made.integers(1, 9, 2 * REACH))
+        row[:] = np.concatenate([*(side[:REACH] for side in sides), further])
+    one, two = np.triu_indices(300, 1)
+    reach, near = compare_copies(around[one], around[two], 0.8)
+    found, places = Continuations(around).compare(one, two, 0.8)
+    assert 100 < near.sum() < len(one) / 2
+    assert found.tolist() == np.flatnonzero(near).tolist() and places.tolist() == reach[:, near].tolist()
+
+
+def test_pairs_of_large_groups_come_in_pieces(monkeypatch):
+    monkeypatch.setattr("matchlens.llm.passages.MOST_PAIRS", 50)
+    group = np.repeat([1, 2, 4, 5], [1, 30, 2, 9])
+    pieces = list(pairs_within(group))
+    assert max(len(one) for one, _ in pieces) < 50 + 30
+    pairs = [(a, b) for one, two in pieces for a, b in zip(one.tolist(), two.tolist(), strict=True)]
+    assert sorted(pairs) == [(a, b) for a in range(42) for b in range(a + 1, 42) if group[a] == group[b]]
+
+
 def test_fingerprints_add_up_by_paragraph(spark):
     rows = [(1, "a b c d\ne f g"), (2, "e f g\na b c d"), (3, "a b c d"), (4, "e f g"), (5, None), (6, ""), (7, "a b c d\ne f g\ne f g")]
     prints = fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"])
