@@ -15,6 +15,8 @@ from matchlens.operators import migrate
 from matchlens.session import ensure_checkpoint_dir, materialize
 from matchlens.sources.legacy import documents, parse_legacy_documents
 
+TASK_BYTES = 32 << 20  # text of an export that one task upgrades
+
 
 @dataclass
 class DocumentImport:
@@ -40,10 +42,12 @@ def read_rejecting(raw: DataFrame) -> DataFrame:
 
     Each line is parsed once; all later steps read what is written here.
     """
-    # Upgrading documents takes far longer than reading them, so even a small file is spread over all cores.
-    cores = raw.sparkSession.sparkContext.defaultParallelism
+    # Upgrading documents takes far longer than reading them, so even a small file is spread over all cores, and a large
+    # one over so many tasks that none gets more than its share of text.
     raw = raw.select("seq", "doc")
-    raw = raw.repartition(cores) if raw.rdd.getNumPartitions() < cores else raw
+    size = raw.agg(F.sum(F.octet_length("doc")).alias("size")).first()["size"] or 0
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    raw = raw.repartition(tasks) if raw.rdd.getNumPartitions() < tasks else raw
     parsed = parse_legacy_documents(raw.withColumn("line", F.col("doc")), "line")
     garbage = migrate.garbage_reason(F.try_variant_get("parsed", "$", "map<string,variant>"))
     reason = F.coalesce("reason", F.when(F.col("ok"), F.concat(F.lit("garbage:"), garbage)))

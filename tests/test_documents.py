@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from matchlens.operators.documents import import_documents
+from matchlens.operators.documents import import_documents, read_rejecting
 from matchlens.operators.migrate import validate_schema
 from matchlens.plans import migration
 from matchlens.sources.matches import MATCHES
@@ -113,3 +113,12 @@ def test_import_report_validates_documents_where_they_are(spark, imported, capsy
     report = migration.import_legacy(spark, imported[0])
     assert joins_by_field(report, capsys) == []
     assert {r.outcome: r.documents for r in report.collect()} == {"unparsable": 2, "garbage:zero_id": 1, "garbage:champion_id": 1, "inserted": 3, "duplicate": 1}
+
+
+def test_a_task_gets_no_more_text_of_a_larger_export(spark, monkeypatch):
+    monkeypatch.setattr("matchlens.operators.documents.TASK_BYTES", 1000)
+    line = json.dumps({"id": 1, "name": "x" * 80})
+    for count in (100, 400):
+        export = spark.createDataFrame([(i, line) for i in range(count)], "seq long, doc string").coalesce(1)
+        lines = read_rejecting(export).select("seq", "reason").rdd.glom().map(len).collect()
+        assert sum(lines) == count and max(lines) * len(line) <= 2000
