@@ -122,3 +122,10 @@ def test_a_task_gets_no_more_text_of_a_larger_export(spark, monkeypatch):
         export = spark.createDataFrame([(i, line) for i in range(count)], "seq long, doc string").coalesce(1)
         lines = read_rejecting(export).select("seq", "reason").rdd.glom().map(len).collect()
         assert sum(lines) == count and max(lines) * len(line) <= 2000
+
+
+def test_the_typed_import_spreads_a_large_export_too(spark, imported, monkeypatch):
+    monkeypatch.setattr("matchlens.operators.documents.TASK_BYTES", 100)
+    size = sum(len(r.doc) for r in read_table(spark, imported[0], "legacy_docs").collect())
+    upgraded = migration._upgraded(spark, imported[0])[1]
+    assert upgraded.rdd.getNumPartitions() >= size // 100
